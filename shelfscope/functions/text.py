@@ -60,9 +60,12 @@ def words(col: Column | str, min_length: int = 2) -> Column:
 
 
 def with_bigrams(words_col: Column) -> Column:
-    """Words followed by every pair of consecutive words joined by one space."""
-    pairs = F.transform(
-        F.slice(words_col, 2, F.greatest(F.size(words_col) - 1, F.lit(0))),
-        lambda w, i: F.concat(F.element_at(words_col, i + 1), F.lit(" "), w),
-    )
+    """Words followed by every pair of consecutive words joined by one space.
+
+    ``words_col`` should be a column reference: the pairs are formed with
+    ``zip_with`` over two slices, which evaluates the array once per row.
+    """
+    n = F.greatest(F.size(words_col) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(words_col, 1, n), F.slice(words_col, 2, n),
+                       lambda a, b: F.concat(a, F.lit(" "), b))
     return F.concat(words_col, pairs)

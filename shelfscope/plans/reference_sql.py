@@ -317,3 +317,26 @@ WITH {_REVIEWS_CTE}
 SELECT product_id, count(*) AS review_volume, avg(rating) AS avg_review_rating, avg(negative) AS negative_rate,
        avg(review_length) AS avg_review_length, 1 - avg(negative) AS positive_rate
 FROM reviews GROUP BY product_id"""
+
+_TERMS_CTE = f"""
+{_REVIEWS_CTE},
+docs AS (SELECT row_number() OVER () AS doc, product_id, review_text FROM reviews),
+w AS (SELECT doc, list_filter(string_split(review_text, ' '), lambda x: length(x) >= 2) AS ws FROM docs),
+t AS (SELECT doc, list_concat(ws, list_transform(range(1, len(ws)), lambda i: ws[i] || ' ' || ws[i + 1])) AS terms FROM w),
+occ AS (SELECT doc, unnest(terms) AS term FROM t),
+term_stats AS (SELECT term, count(DISTINCT doc) AS document_frequency, count(*) AS total_count FROM occ GROUP BY term),
+n_docs AS (SELECT count(*) AS n FROM docs),
+vocab AS (
+  SELECT term, CAST(document_frequency AS BIGINT) AS document_frequency, CAST(total_count AS BIGINT) AS total_count,
+         ln((1 + n) / (1 + document_frequency)) + 1 AS idf
+  FROM term_stats, n_docs WHERE document_frequency >= 5
+  ORDER BY total_count DESC, term LIMIT 15000)"""
+
+SENTIMENT_VOCABULARY = f"WITH {_TERMS_CTE} SELECT * FROM vocab"
+
+REVIEW_TFIDF = f"""
+WITH {_TERMS_CTE},
+tf AS (SELECT doc, term, count(*) AS c FROM occ JOIN vocab USING (term) GROUP BY doc, term),
+wt AS (SELECT doc, term, c * idf AS w FROM tf JOIN vocab USING (term)),
+nrm AS (SELECT doc, sqrt(sum(w * w)) AS nn FROM wt GROUP BY doc)
+SELECT product_id, review_text, term, w / nn AS weight FROM wt JOIN nrm USING (doc) JOIN docs USING (doc)"""
