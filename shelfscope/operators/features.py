@@ -44,11 +44,19 @@ def group_figure(df: DataFrame, key: str, value, name: str) -> DataFrame:
     return df.join(figure, df[key].eqNullSafe(figure[key]), "left").drop(figure[key])
 
 
-def product_features(products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The 19-column feature table: catalogue fields, review statistics and derived features."""
+def product_features(products: DataFrame, reviews: DataFrame, materialize=None) -> DataFrame:
+    """The 19-column feature table: catalogue fields, review statistics and derived features.
+
+    The brand and category figures join the product table with aggregates of
+    itself. ``materialize`` (for example a reliable checkpoint) is applied to
+    that product-sized table first, so its upstream plan, which includes
+    cleaning every review, runs once instead of once per branch.
+    """
     base = attach_review_stats(products, review_stats(reviews))
     base = (base.withColumn("log_price", F.log1p("price_usd"))
             .withColumn("popularity_score", F.try_divide(F.col("loves_count"), F.col("review_count") + 1)))
+    if materialize is not None:
+        base = materialize(base)
     base = group_figure(base, "brand_name", F.sum("review_volume").cast("bigint"), "brand_total_reviews")
     base = group_figure(base, "primary_category", F.avg("rating"), "category_avg_rating")
     return base.select(*FEATURE_COLUMNS)

@@ -63,13 +63,17 @@ def quality_score(df: DataFrame) -> DataFrame:
     return scaled.withColumn("quality_score", score).drop(*[f"_mm_{n}" for n in QUALITY_WEIGHTS])
 
 
-def product_intelligence(scored_products: DataFrame, top_topics: DataFrame) -> DataFrame:
+def product_intelligence(scored_products: DataFrame, top_topics: DataFrame, materialize=None) -> DataFrame:
     """The product-health report: top complaint topic, quality score and risk flag.
 
     Unranked; use :func:`ranked_report` or the ranking operator for order.
+    Min-max scaling reads the table twice (extremes, then rows); ``materialize``
+    is applied to the product-sized input first so its lineage runs once.
     """
     joined = scored_products.select(*SCORED_PRODUCT_COLUMNS).join(top_topics, "product_id", "left")
     with_topic = joined.withColumn("top_complaint_topic", F.coalesce("top_complaint_topic", F.lit(NO_TOPIC)))
+    if materialize is not None:
+        with_topic = materialize(with_topic)
     scored = quality_score(with_topic)
     return scored.withColumn("risk_flag", risk_flag("negative_rate", "rating_gap")).select(*REPORT_COLUMNS)
 

@@ -1,7 +1,11 @@
 """One delivery of exports and the tables derived from it.
 
-A ``Delivery`` builds each derived table once per job and hands the same lazy
-DataFrame to every consumer, so Spark sees one plan and reuses its exchanges.
+A ``Delivery`` builds each derived table once per job and hands the same
+DataFrame to every consumer. Tables that several branches of one job read
+(clean reviews, the product-level feature base, the report before scaling) are
+materialised with a reliable checkpoint on shared storage, so the expensive
+upstream work (text cleaning of every review) runs once per job and a lost
+executor costs a re-read, not a recomputation.
 """
 
 from __future__ import annotations
@@ -11,19 +15,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, features, scoring
+from ..session import checkpoint
 from ..sources.exports import ExportLayout, read_catalogue, read_review_shards
 
 
 class Delivery:
     """Lazily derived tables of one export folder (or an explicit layout)."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, layout: ExportLayout | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, layout: ExportLayout | None = None,
+                 share: bool = True):
         if layout is None:
             if folder is None:
                 raise ValueError("give a folder or a layout")
             layout = ExportLayout.in_folder(folder)
         self.spark = spark
         self.layout = layout
+        self.share = share
+
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        return checkpoint(df) if self.share else df
 
     @cached_property
     def raw_products(self) -> DataFrame:
@@ -43,11 +53,12 @@ class Delivery:
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return cleaning.clean_reviews(self.raw_reviews)
+        """Clean reviews; materialised when the job reads them in more than one branch."""
+        return self._materialize(cleaning.clean_reviews(self.raw_reviews))
 
     @cached_property
     def features(self) -> DataFrame:
-        return features.product_features(self.products, self.reviews)
+        return features.product_features(self.products, self.reviews, materialize=checkpoint)
 
     @cached_property
     def standin_topic_counts(self) -> DataFrame:
@@ -60,4 +71,4 @@ class Delivery:
     @cached_property
     def standin_report(self) -> DataFrame:
         scored = scoring.standin_scored_products(self.features)
-        return scoring.product_intelligence(scored, self.standin_top_topics)
+        return scoring.product_intelligence(scored, self.standin_top_topics, materialize=checkpoint)

@@ -48,7 +48,7 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """One clean, labelled row per (product, cleaned review text)."""
-    return Delivery(spark, folder).reviews
+    return Delivery(spark, folder, share=False).reviews
 
 
 def clean_review_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,12 +58,12 @@ def clean_review_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per-product features from clean products and clean reviews."""
-    return Delivery(spark, folder).features
+    return Delivery(spark, folder, share=False).features
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the clean product and review tables."""
-    d = Delivery(spark, folder)
+    d = Delivery(spark, folder, share=False)
     return feature_ops.run_counts(d.products, d.reviews)
 
 
@@ -118,12 +118,12 @@ def approx_feature_medians(spark: SparkSession, folder: str, accuracy: int = 100
 
 def standin_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Negative reviews per product and first-word stand-in topic."""
-    return Delivery(spark, folder).standin_topic_counts
+    return Delivery(spark, folder, share=False).standin_topic_counts
 
 
 def standin_top_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's most frequent stand-in topic."""
-    return Delivery(spark, folder).standin_top_topics
+    return Delivery(spark, folder, share=False).standin_top_topics
 
 
 def standin_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,21 +210,21 @@ def dashboard_report(spark: SparkSession, folder: str, brands=None, categories=N
 
 def sentiment_metrics_standin(spark: SparkSession, folder: str) -> DataFrame:
     """Negative-class metrics with 'rating below 3' standing in for the classifier."""
-    r = Delivery(spark, folder).reviews
+    r = Delivery(spark, folder, share=False).reviews
     scored = r.select(F.col("negative").alias("label"), (F.col("rating") < 3).cast("int").alias("prediction"))
     return evaluation.binary_metrics(scored)
 
 
 def classification_report_standin(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class report with 'rating below 3' standing in for the classifier."""
-    r = Delivery(spark, folder).reviews
+    r = Delivery(spark, folder, share=False).reviews
     scored = r.select(F.col("negative").alias("label"), (F.col("rating") < 3).cast("int").alias("prediction"))
     return evaluation.classification_report(scored)
 
 
 def regression_metrics_standin(spark: SparkSession, folder: str) -> DataFrame:
     """Rating error metrics with the category mean standing in for the rating model."""
-    f = Delivery(spark, folder).features
+    f = Delivery(spark, folder, share=False).features
     return evaluation.regression_metrics(f.select(F.col("rating").alias("label"),
                                                   F.col("category_avg_rating").alias("prediction")))
 
@@ -268,12 +268,13 @@ def run_metrics_standin(spark: SparkSession, folder: str, out: str | None = None
 
 def monthly_negative_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly review volume and negative share per product."""
-    return trends.monthly_negative_trend(Delivery(spark, folder).reviews)
+    return trends.monthly_negative_trend(Delivery(spark, folder, share=False).reviews)
 
 
 def rising_negative_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products with their early and recent negative share and a rising flag."""
-    return trends.rising_negative_products(trends.monthly_negative_trend(Delivery(spark, folder).reviews))
+    return trends.rising_negative_products(
+        trends.monthly_negative_trend(Delivery(spark, folder, share=False).reviews))
 
 
 def read_published_report(spark: SparkSession, path: str) -> DataFrame:

@@ -31,7 +31,7 @@ REVIEW_KEY = ["product_id", "review_text"]
 
 def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced weight per label of the clean reviews."""
-    return sentiment.balanced_class_weights(Delivery(spark, folder).reviews)
+    return sentiment.balanced_class_weights(Delivery(spark, folder, share=False).reviews)
 
 
 def sentiment_vocabulary(spark: SparkSession, folder: str, min_df: int = 5, max_terms: int = 15000) -> DataFrame:

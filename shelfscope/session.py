@@ -74,3 +74,36 @@ def checkpoint(df):
     """Cut lineage with a reliable checkpoint on shared storage."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks (pandas UDFs, ``mapInPandas``).
+
+    Zips the package once per SparkContext into the shared root and registers
+    it with ``addPyFile``, so executors on any machine can import it.
+    """
+    import io
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package_dir.rglob("*.py")):
+            archive.write(file, str(file.relative_to(package_dir.parent)))
+    target = f"{shared_root(spark)}/packages/{package_dir.name}-{uuid.uuid4().hex}.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
