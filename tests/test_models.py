@@ -113,12 +113,13 @@ def test_zero_document_gets_topic_zero(spark):
     assert got == [0, 1]
 
 
-def test_rating_models_beat_the_mean(spark, tiny):
-    feats = jobs.product_features(spark, tiny)
-    split = feats.withColumn("h", F.xxhash64("product_id") % 5 == 0)
-    train, test = split.where(~F.col("h")), split.where(F.col("h"))
+def test_rating_models_beat_the_mean(spark, data_dir):
+    from shelfscope.plans import models
+    feats = jobs.product_features(spark, f"{data_dir}/sf0.1")
+    split = models.rating_split(feats)
+    train, test = split.where(~F.col("in_holdout")), split.where(F.col("in_holdout"))
     for kind in ("gbt", "forest"):
-        model = rating.fit_rating_model(train, kind, trees=20, depth=4)
+        model = rating.fit_rating_model(train, kind, trees=30, depth=5)
         pred = rating.predict_ratings(model, test).select("rating", "predicted_rating", "rating_gap").collect()
         assert all(abs(r["predicted_rating"] + r["rating_gap"] - r["rating"]) < 1e-9 for r in pred)
         mean = train.agg(F.avg("rating")).first()[0]
@@ -133,3 +134,14 @@ def test_feature_vectors_layout(spark, tiny):
     vectors = rating.feature_vectors(feats).collect()
     assert all(len(r["features"]) == 10 + sum(modes.values()) for r in vectors)
     assert all(sum(r["features"][10:]) == 4 for r in vectors)
+
+
+def test_unseen_category_encodes_as_zeros(spark, tiny):
+    from pyspark.ml import Pipeline
+    feats = jobs.product_features(spark, tiny)
+    model = Pipeline(stages=rating.preparation_stages(feats)).fit(feats)
+    unseen = feats.limit(1).withColumn("brand_name", F.lit("never seen brand"))
+    from pyspark.ml.functions import vector_to_array
+    row = model.transform(unseen).select(vector_to_array("features").alias("v")).first()["v"]
+    n_brands = feats.select("brand_name").distinct().count()
+    assert sum(row[10:10 + n_brands]) == 0 and sum(row[10:]) == 3
