@@ -96,26 +96,38 @@ def product_rejections(raw: DataFrame, price_bounds=PRICE_RANGE) -> DataFrame:
 
 
 def typed_reviews(raw: DataFrame) -> DataFrame:
-    """Parse review numbers and times and clean the text; no rows dropped."""
+    """Parse review numbers and times and clean the text; no rows dropped.
+
+    ``_text_length`` is the cleaned text's length, computed in the same
+    projection as the text so the cleaning runs once per row.
+    """
+    cleaned = clean_text("review_text")
     return raw.select(
         "row_order", "product_id",
         to_number("rating").alias("rating"),
         to_number("is_recommended").alias("is_recommended"),
         to_time("submission_time").alias("submission_time"),
         F.col("review_text").alias("raw_text"),
-        clean_text("review_text").alias("review_text"),
+        cleaned.alias("review_text"),
+        F.length(cleaned).alias("_text_length"),
         F.coalesce(F.col("review_title"), F.lit("")).alias("review_title"),
         "product_name", "brand_name",
         to_number("price_usd").alias("price_usd"),
     )
 
 
-def screened_reviews(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFrame:
-    """Typed reviews that pass the id, rating, text and length checks (not deduplicated)."""
-    typed = typed_reviews(raw)
-    keep = (F.col("product_id").isNotNull() & F.col("rating").isNotNull() & F.col("raw_text").isNotNull()
-            & (F.length("review_text") >= min_length))
-    return typed.where(keep).drop("raw_text")
+def deduplicated_reviews(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFrame:
+    """Typed reviews that pass every check, earliest row per (product id, cleaned text).
+
+    Only the rating check must run before deduplication (a row without a
+    rating must not win its key). The id, missing-text and length checks hold
+    or fail for a whole key at once (a missing text cleans to ''), so they run
+    after it, on the length carried through the aggregate; a filter there
+    cannot be pushed below the text cleaning and evaluate it twice.
+    """
+    rated = typed_reviews(raw).where(F.col("rating").isNotNull()).drop("raw_text")
+    first = keep_first(rated, ["product_id", "review_text"])
+    return first.where(F.col("product_id").isNotNull() & (F.col("_text_length") >= min_length)).drop("_text_length")
 
 
 def label_reviews(deduplicated: DataFrame) -> DataFrame:
@@ -132,7 +144,7 @@ def clean_reviews(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFram
     In order: parse numbers and times, drop rows without id, rating or text,
     clean the text, drop short texts, keep the earliest row of each key, label.
     """
-    return label_reviews(keep_first(screened_reviews(raw, min_length), ["product_id", "review_text"]))
+    return label_reviews(deduplicated_reviews(raw, min_length))
 
 
 def review_rejections(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFrame:
@@ -141,7 +153,7 @@ def review_rejections(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> Data
     reason = (F.when(F.col("product_id").isNull(), "missing_product_id")
               .when(F.col("rating").isNull(), "missing_rating")
               .when(F.col("raw_text").isNull(), "missing_text")
-              .when(F.length("review_text") < min_length, "short_text"))
+              .when(F.col("_text_length") < min_length, "short_text"))
     tagged = typed.select("row_order", "product_id", "review_text", reason.alias("reason"))
     early = tagged.where(F.col("reason").isNotNull()).select("row_order", "product_id", "reason")
     passing = tagged.where(F.col("reason").isNull())

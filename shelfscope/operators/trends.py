@@ -2,13 +2,13 @@
 
 Monthly figures are one grouped aggregate per (product, month). The rising-
 feedback test works from those monthly rows only (products x months, far fewer
-than reviews) with a second aggregate per product; no product's history is
-collected or sorted in one place.
+than reviews): running sums over each product's months and one aggregate per
+product pick its change point; no review-level data is sorted per product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,44 +25,47 @@ def monthly_negative_trend(reviews: DataFrame) -> DataFrame:
             .withColumn("negative_rate", F.col("negative_count") / F.col("review_count")))
 
 
-def rising_negative_products(monthly: DataFrame, recent_months: int = 12, min_reviews: int = 10,
-                             min_increase: float = 0.10) -> DataFrame:
-    """Products whose negative share has risen.
+def rising_negative_products(monthly: DataFrame, min_reviews: int = 20, min_increase: float = 0.10,
+                             min_z: float = 3.0) -> DataFrame:
+    """Products whose negative share rose after some month (a change point).
 
-    For each product the months are split at ``recent_months`` before the
-    latest month in the data: ``recent_rate`` is the negative share of the
-    recent part and ``earlier_rate`` of the rest. ``slope_per_year`` is the
-    review-weighted least-squares slope of the monthly share against time.
-    ``rising`` holds when both parts have ``min_reviews`` reviews, the share
-    grew by at least ``min_increase`` and the slope is positive. All products
-    with dated reviews are returned, rising or not.
+    For every product and every month boundary, the reviews before and from
+    that month on are compared: their negative shares, the increase, and a
+    two-proportion z statistic. The boundary with the largest z (ties to the
+    earliest month) is the product's change point. ``rising`` holds when both
+    sides have ``min_reviews`` reviews, the share grew by ``min_increase`` and z
+    reaches ``min_z``. Every product with dated reviews gets one row.
+
+    The running sums are windows over a product's monthly rows only, so even
+    a product with a third of all reviews contributes one row per month.
     """
-    as_of = monthly.agg(F.max("month").alias("_as_of"))
-    m = monthly.crossJoin(F.broadcast(as_of))
-    t = (F.year("month") * 12 + F.month("month")).cast("double")
-    cutoff = F.add_months("_as_of", -(recent_months - 1))
-    recent = F.col("month") >= cutoff
-    w = F.col("review_count").cast("double")
-    y = F.col("negative_rate")
-    agg = m.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("months"),
-        F.sum("review_count").alias("review_count"),
-        F.sum(F.when(recent, F.col("review_count")).otherwise(0)).alias("recent_reviews"),
-        F.sum(F.when(recent, F.col("negative_count")).otherwise(0)).alias("recent_negatives"),
-        F.sum(F.when(~recent, F.col("review_count")).otherwise(0)).alias("earlier_reviews"),
-        F.sum(F.when(~recent, F.col("negative_count")).otherwise(0)).alias("earlier_negatives"),
-        F.sum(w).alias("sw"), F.sum(w * t).alias("swt"), F.sum(w * y).alias("swy"),
-        F.sum(w * t * t).alias("swtt"), F.sum(w * t * y).alias("swty"),
+    by_month = Window.partitionBy("product_id").orderBy("month")
+    whole = Window.partitionBy("product_id")
+    m = monthly.select(
+        "product_id", "month",
+        (F.sum("review_count").over(by_month) - F.col("review_count")).alias("n1"),
+        (F.sum("negative_count").over(by_month) - F.col("negative_count")).alias("k1"),
+        F.sum("review_count").over(whole).alias("n"),
+        F.sum("negative_count").over(whole).alias("k"),
     )
-    denominator = F.col("sw") * F.col("swtt") - F.col("swt") * F.col("swt")
-    slope = F.when(denominator > 0, (F.col("sw") * F.col("swty") - F.col("swt") * F.col("swy")) / denominator * 12)
-    recent_rate = F.try_divide(F.col("recent_negatives").cast("double"), F.col("recent_reviews"))
-    earlier_rate = F.try_divide(F.col("earlier_negatives").cast("double"), F.col("earlier_reviews"))
-    out = agg.select(
-        "product_id", "months", F.col("review_count").cast("bigint").alias("review_count"),
-        F.col("earlier_reviews").cast("bigint"), earlier_rate.alias("earlier_rate"),
-        F.col("recent_reviews").cast("bigint"), recent_rate.alias("recent_rate"),
-        slope.alias("slope_per_year"))
-    rising = ((F.col("recent_reviews") >= min_reviews) & (F.col("earlier_reviews") >= min_reviews)
-              & (F.col("recent_rate") - F.col("earlier_rate") >= min_increase) & (F.col("slope_per_year") > 0))
+    n1, k1 = F.col("n1").cast("double"), F.col("k1").cast("double")
+    n2, k2 = (F.col("n") - F.col("n1")).cast("double"), (F.col("k") - F.col("k1")).cast("double")
+    p1, p2 = F.try_divide(k1, n1), F.try_divide(k2, n2)
+    pooled = F.try_divide(F.col("k").cast("double"), F.col("n").cast("double"))
+    spread = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
+    z = F.when(spread > 0, (p2 - p1) / spread).otherwise(F.lit(0.0))
+    candidates = m.select("product_id", "month", F.col("n1").alias("earlier_reviews"), p1.alias("earlier_rate"),
+                          (F.col("n") - F.col("n1")).alias("later_reviews"), p2.alias("later_rate"),
+                          z.alias("z_score"), F.col("n").alias("review_count"))
+    valid = candidates.where((F.col("earlier_reviews") >= min_reviews) & (F.col("later_reviews") >= min_reviews))
+    best = valid.groupBy("product_id").agg(F.min(F.struct(
+        (-F.col("z_score")).alias("neg_z"), F.col("month").alias("change_month"), "earlier_reviews", "earlier_rate",
+        "later_reviews", "later_rate", "z_score")).alias("b"))
+    products = monthly.groupBy("product_id").agg(F.sum("review_count").cast("bigint").alias("review_count"))
+    out = products.join(best, "product_id", "left").select(
+        "product_id", "review_count", F.col("b.change_month").alias("change_month"),
+        F.col("b.earlier_reviews").cast("bigint").alias("earlier_reviews"), F.col("b.earlier_rate").alias("earlier_rate"),
+        F.col("b.later_reviews").cast("bigint").alias("later_reviews"), F.col("b.later_rate").alias("later_rate"),
+        F.col("b.z_score").alias("z_score"))
+    rising = ((F.col("later_rate") - F.col("earlier_rate") >= min_increase) & (F.col("z_score") >= min_z))
     return out.withColumn("rising", F.coalesce(rising, F.lit(False)))

@@ -168,6 +168,11 @@ def view_top_complaints(spark: SparkSession, folder: str) -> DataFrame:
     return reports.view_top_complaints(d.standin_report, d.views)
 
 
+def brand_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-brand health summary of the model-free report."""
+    return reports.brand_scorecard(Delivery(spark, folder).standin_report)
+
+
 def publish_report(report: DataFrame, path: str) -> None:
     """Write the report ranked best first as one headed CSV data set."""
     write_csv(scoring.ranked_report(report.select(*REPORT_COLUMNS)), path)

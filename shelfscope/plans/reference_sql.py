@@ -340,3 +340,14 @@ tf AS (SELECT doc, term, count(*) AS c FROM occ JOIN vocab USING (term) GROUP BY
 wt AS (SELECT doc, term, c * idf AS w FROM tf JOIN vocab USING (term)),
 nrm AS (SELECT doc, sqrt(sum(w * w)) AS nn FROM wt GROUP BY doc)
 SELECT product_id, review_text, term, w / nn AS weight FROM wt JOIN nrm USING (doc) JOIN docs USING (doc)"""
+
+BRAND_SCORECARD = f"""
+WITH {_STANDIN_CTE},
+b AS (SELECT brand_name, count(*) AS product_count, CAST(sum(review_volume) AS BIGINT) AS review_volume,
+             avg(quality_score) AS avg_quality_score, avg(negative_rate) AS avg_negative_rate,
+             count_if(risk_flag = 'High') AS high_risk_products, count_if(risk_flag = 'Medium') AS medium_risk_products
+      FROM report GROUP BY brand_name),
+t AS (SELECT brand_name, top_complaint_topic, count(*) AS n FROM report GROUP BY ALL),
+m AS (SELECT brand_name, top_complaint_topic AS main_complaint_topic FROM t
+      QUALIFY row_number() OVER (PARTITION BY brand_name ORDER BY n DESC, top_complaint_topic) = 1)
+SELECT b.*, m.main_complaint_topic FROM b LEFT JOIN m USING (brand_name)"""

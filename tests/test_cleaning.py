@@ -163,3 +163,24 @@ def test_minmax_rules(spark):
     df = spark.createDataFrame([(1, 2.0, 3.0), (2, 4.0, 3.0), (3, None, 3.0)], "i int, x double, y double")
     out = {r["i"]: (r["mx"], r["my"]) for r in scoring.minmax_scaled(df, {"mx": F.col("x"), "my": F.col("y")}).collect()}
     assert out == {1: (0.5, 0.0), 2: (1.0, 0.0), 3: (0.0, 0.0)}
+
+
+def test_text_cleaning_not_repeated_in_filters(spark, tiny):
+    from shelfscope.plans.delivery import Delivery
+    plan = Delivery(spark, tiny, share=False).reviews._jdf.queryExecution().executedPlan().toString()
+    assert not any("Filter" in line and "regexp_replace" in line for line in plan.splitlines())
+
+
+def test_rising_negative_change_point(spark):
+    import datetime
+    from shelfscope.operators import trends
+    rows = []
+    for m in range(24):
+        month = datetime.date(2020 + m // 12, m % 12 + 1, 1)
+        rows.append(("worse", month, 30, 3 if m < 12 else 15))
+        rows.append(("steady", month, 30, 6))
+    monthly = spark.createDataFrame(rows, "product_id string, month date, review_count long, negative_count long")
+    out = {r["product_id"]: r for r in trends.rising_negative_products(monthly).collect()}
+    assert out["worse"]["rising"] and out["worse"]["change_month"] == datetime.date(2021, 1, 1)
+    assert out["worse"]["earlier_rate"] == pytest.approx(0.1) and out["worse"]["later_rate"] == pytest.approx(0.5)
+    assert not out["steady"]["rising"]
