@@ -55,8 +55,12 @@ class SentimentModel:
 
 
 def fit_sentiment_model(train: DataFrame, min_df: int = 5, max_terms: int = 15000, c: float = 1.0,
-                        max_iter: int = 1000, tol: float = 1e-10, label: str = LABEL) -> SentimentModel:
-    """Fit vocabulary, TF-IDF and the weighted logistic regression on ``train``."""
+                        max_iter: int = 1000, tol: float = 1e-6, label: str = LABEL) -> SentimentModel:
+    """Fit vocabulary, TF-IDF and the weighted logistic regression on ``train``.
+
+    ``tol`` is the relative change of the objective at which L-BFGS stops;
+    lower it when the coefficients themselves are the product.
+    """
     docs = train.select("review_text", label)
     vocab = build_vocabulary(add_terms(docs, bigrams=True), "_terms", min_df, max_terms)
     terms, idf = collect_vocabulary(vocab)

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, evaluation, ranking, reports, scoring, trends
 from ..operators import features as feature_ops
-from ..schema import FEATURE_COLUMNS, RATING_NUMERIC_FEATURES, REPORT_COLUMNS
-from ..session import new_output_dir
+from ..schema import FEATURE_COLUMNS, RATING_NUMERIC_FEATURES, REPORT_COLUMNS, REPORT_SCHEMA
+from ..session import checkpoint, new_output_dir
 from ..sources.exports import ExportLayout, required_column_report
 from ..sources.sinks import (metrics_document, read_csv, read_report, write_csv, write_json_record,
                              write_parquet)
-from ..schema import REPORT_SCHEMA
 from .delivery import Delivery
 
 
@@ -78,12 +77,17 @@ def review_rejections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_prepared(d: Delivery, out: str) -> dict[str, str]:
-    """Write clean products (CSV), clean reviews and features (Parquet) under ``out``."""
+    """Write clean products (CSV), clean reviews and features (Parquet) under ``out``.
+
+    Features are built from the clean reviews as written, so review cleaning
+    runs once and the published tables agree with each other.
+    """
     paths = {"products": f"{out}/clean_products.csv", "reviews": f"{out}/clean_reviews.parquet",
              "features": f"{out}/product_features.parquet"}
     write_csv(d.products, paths["products"])
-    write_parquet(d.reviews, paths["reviews"])
-    write_parquet(d.features, paths["features"])
+    write_parquet(cleaning.clean_reviews(d.raw_reviews), paths["reviews"])
+    written = d.spark.read.parquet(paths["reviews"])
+    write_parquet(feature_ops.product_features(d.products, written, materialize=checkpoint), paths["features"])
     return paths
 
 
@@ -93,7 +97,7 @@ def prepare_data(spark: SparkSession, folder: str, out: str | None = None) -> Da
     The returned rows are read back from the published Parquet, so callers
     start from a short lineage.
     """
-    d = Delivery(spark, folder)
+    d = Delivery(spark, folder, share=False)
     d.raw_products, d.raw_reviews  # validate both exports before anything is written
     out = out or new_output_dir(spark, "prepare_data")
     paths = publish_prepared(d, out)

@@ -103,7 +103,7 @@ def rating_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the weighted, L2-penalised logistic regression fitted on all clean reviews."""
-    model = sentiment.fit_sentiment_model(Delivery(spark, folder).reviews)
+    model = sentiment.fit_sentiment_model(Delivery(spark, folder).reviews, tol=1e-12)
     return sentiment.coefficients(model)
 
 
@@ -291,7 +291,7 @@ def full_run(spark: SparkSession, folder: str, out: str | None = None, rating_ki
     a rerun with the same ``out`` skips committed stages and reads their
     outputs, so a stopped run resumes where it stopped.
     """
-    d = Delivery(spark, folder)
+    d = Delivery(spark, folder, share=False)
     d.raw_products, d.raw_reviews  # validate the exports first
     out = out or new_output_dir(spark, "full_run")
     prepared = {"products": f"{out}/clean_products.csv", "reviews": f"{out}/clean_reviews.parquet",

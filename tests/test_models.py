@@ -37,7 +37,7 @@ def corpus(spark):
 
 
 def test_logistic_gradient_vanishes(spark, corpus):
-    model = sentiment.fit_sentiment_model(corpus, min_df=2)
+    model = sentiment.fit_sentiment_model(corpus, min_df=2, tol=1e-12)
     feats = model.pipeline.stages[:-1]
     from pyspark.ml import PipelineModel
     x_rows = PipelineModel(stages=feats).transform(corpus).select("features", "negative").collect()
