@@ -21,7 +21,7 @@ from ..session import checkpoint, new_output_dir
 from ..sources.exports import path_exists
 from ..sources.sinks import metrics_document, write_json_record, write_parquet
 from .delivery import Delivery
-from .jobs import publish_prepared, publish_report, run_metrics_record
+from .jobs import publish_prepared, publish_report, read_published_report, run_metrics_record
 
 SEED = 42
 REVIEW_KEY = ["product_id", "review_text"]
@@ -350,5 +350,4 @@ def full_run(spark: SparkSession, folder: str, out: str | None = None, rating_ki
                                     topics.topic_table(t_model, spark), counts,
                                     spark.read.parquet(r_metrics_path).first()["model_type"])
         write_json_record(metrics_document(record), metrics_path)
-    from .jobs import read_published_report
     return read_published_report(spark, report_path).select(*REPORT_COLUMNS)
