@@ -89,49 +89,75 @@ def _differing_bits(similarity: float) -> int:
     return math.ceil(expected + 2 * math.sqrt(SKETCH_BITS) / 2)
 
 
-def _confirm(size: int, similarity: float):
-    """Compare each member with the centre that precedes it in its sorted partition."""
-    ratio = Fraction(str(similarity))
+def _compare(size: int, similarity: float):
+    """Compare each group's members with its leaders, which come first in the sorted partition.
+
+    Yields links between different parts, one at most for each pair of parts in a group.
+    """
+    ratio, limit = Fraction(str(similarity)), _differing_bits(similarity)
 
     def work(batches):
-        centre, current = None, None
+        group, nodes, parts, sketches, sets, joined, seen = None, [], [], [], [], None, set()
         for batch in batches:
             for block in blocks(batch, "text"):
-                keys, salts = block.column("centre").to_pylist(), block.column("salt").to_pylist()
-                nodes = block.column("node").to_pylist()
+                columns = [block.column(c).to_pylist() for c in ("key", "left", "right", "member", "node", "part")]
+                signs = np.stack([block.column(f"s{i}").to_numpy() for i in range(4)], axis=1).view(np.uint64)
                 links = []
-                for key, salt, node, shingles in zip(keys, salts, nodes, shingle_sets(block.column("text"), size)):
+                for row, shingles in enumerate(shingle_sets(block.column("text"), size)):
+                    *place, member, node, part = (c[row] for c in columns)
                     if _digest(shingles).astype(np.int64) != node:  # another text under the same id
                         continue
-                    if node == key:
-                        centre, current = shingles, (key, salt)
-                    elif current == (key, salt):
-                        common = len(np.intersect1d(centre, shingles, assume_unique=True))
-                        union = len(centre) + len(shingles) - common
-                        if common * ratio.denominator >= union * ratio.numerator:
-                            links.append((key, node))
+                    if place != group:
+                        group, nodes, parts, sketches, sets, joined, seen = place, [], [], [], [], None, set()
+                    if not member:
+                        nodes.append(node)
+                        parts.append(part)
+                        sketches.append(signs[row])
+                        sets.append(shingles)
+                        continue
+                    if not nodes:
+                        continue
+                    if joined is None:
+                        joined = np.concatenate(sets), np.cumsum([0, *map(len, sets)]), np.array(parts), np.array(sketches)
+                    every, bounds, of, signed_as = joined
+                    near = (np.bitwise_count(signed_as ^ signs[row]).sum(axis=1) <= limit) & (of != part)
+                    if not near.any():
+                        continue
+                    at = np.minimum(np.searchsorted(shingles, every), len(shingles) - 1)
+                    common = np.add.reduceat((shingles[at] == every).astype(np.int64), bounds[:-1])
+                    union = np.diff(bounds) + len(shingles) - common
+                    for i in np.flatnonzero(near & (common * ratio.denominator >= union * ratio.numerator)):
+                        if (parts[i], part) not in seen:
+                            seen.add((parts[i], part))
+                            links.append((nodes[i], node))
                 if links:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
     return work
 
 
-def _links(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough.
+def _links(leaders: DataFrame, members: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between the leaders and members ``(key, node, part)`` of each key.
 
-    Members are dealt to (centre, salt) groups of about 200, each led by one copy of its
-    centre's text, so a centre with very many members spreads over many tasks.
+    Both sides are cut into blocks, every block of leaders meets every block of members, and
+    each meeting is a group of its own. So keys of any size spread over many tasks, and a
+    task holds one block of leaders.
     """
-    pairs = stage(pairs, "candidates")
-    sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / 200).alias("groups"))
-    members = (pairs.join(sizes, "a")
-               .select(F.col("a").alias("centre"), F.col("b").alias("node"),
-                       F.pmod(F.xxhash64("b"), F.col("groups")).alias("salt")))
-    leaders = sizes.select(F.col("a").alias("centre"), F.col("a").alias("node"),
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("salt"))
-    rows = (members.unionByName(leaders).join(texts, "node")
-            .select("centre", "salt", "node", "text", (F.col("node") != F.col("centre")).alias("member")))
-    return (rows.repartition("centre", "salt").sortWithinPartitions("centre", "salt", "member")
-            .mapInArrow(_confirm(size, similarity), "a bigint, b bigint"))
+    def dealt(rows: DataFrame, name: str, most: int) -> tuple[DataFrame, DataFrame]:
+        sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / most).alias(name + "s"))
+        rows = rows.join(sizes, "key").withColumn(name, F.pmod(F.xxhash64("node"), F.col(name + "s")))
+        return rows.drop(name + "s"), sizes
+
+    def copied(rows: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
+        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(name + "s") - 1))
+        return rows.join(sizes, "key").withColumn(name, each).drop(name + "s")
+
+    leaders, lefts = dealt(stage(leaders, "leaders"), "left", 100)
+    members, rights = dealt(stage(members, "members"), "right", 500)
+    rows = copied(leaders, rights, "right").withColumn("member", F.lit(False)).unionByName(
+        copied(members, lefts, "left").withColumn("member", F.lit(True)))
+    return (rows.join(texts, "node").repartition("key", "left", "right")
+            .sortWithinPartitions("key", "left", "right", "member")
+            .mapInArrow(_compare(size, similarity), "a bigint, b bigint"))
 
 
 def _xor_bits() -> F.Column:
@@ -150,9 +176,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     link and has a null component. Other columns are ignored.
 
     Equal sets are one node. In each band's bucket, members are first compared with one
-    centre; that joins nearly all copies. Members that are still apart from the bucket's
-    main component are then compared with all others of other components, so no
-    candidate pair between components is left out.
+    centre; that joins nearly all copies. Members that are still apart from their bucket's
+    main component are then compared, in blocks, with that whole component and with each
+    other, so no candidate pair between components is left out.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -168,26 +194,26 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     centres = in_band.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
     shared = stage(in_band.join(centres.drop("n"), "band"), "buckets")
 
-    limit = _differing_bits(similarity)
-    wanted = shared.select("node").distinct().join(firsts, "node")
-    texts = stage(source.join(wanted, "id").select("node", "text"), "candidate-texts")
     sketches = shared.select("node", "s0", "s1", "s2", "s3").distinct()
-    stars = shared.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    stars = (stars.join(sketches.alias("x"), F.col("a") == F.col("x.node"))
-             .join(sketches.alias("y"), F.col("b") == F.col("y.node")).where(_xor_bits() <= limit).select("a", "b"))
-    links = stage(_links(stars, texts, shingle_words, similarity), "links")
+    texts = stage(source.join(sketches.join(firsts, "node"), "id").drop("id"), "candidate-texts")
+    stars = shared.where("node <> centre").select(F.col("centre").alias("key"), "node").distinct()
+    stars = (stars.join(sketches.alias("x"), F.col("key") == F.col("x.node"))
+             .join(sketches.alias("y"), stars["node"] == F.col("y.node"))
+             .where(_xor_bits() <= _differing_bits(similarity)).select("key", stars["node"], stars["node"].alias("part")))
+    stars = stage(stars, "candidates")
+    centres = stars.select("key", F.col("key").alias("node"), F.col("key").alias("part")).distinct()
+    links = stage(_links(centres, stars, texts, shingle_words, similarity), "links")
 
     roots = connected_components(links)
-    placed = (shared.join(roots, "node", "left")
-              .select("band", "node", "s0", "s1", "s2", "s3", F.coalesce("root", "node").alias("part")))
+    placed = stage(shared.select("band", "node").join(roots, "node", "left")
+                   .select("band", "node", F.coalesce("root", "node").alias("part")), "parts")
     main = (placed.groupBy("band", "part").count().groupBy("band")
-            .agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    open_rows = stage(placed.join(main.drop("parts"), "band"), "open-buckets")
-    apart = (open_rows.where("part <> main").alias("x")
-             .join(open_rows.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.part") != F.col("y.part"))
-                   & (_xor_bits() <= limit))
-             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = _links(apart.join(stars, ["a", "b"], "left_anti"), texts, shingle_words, similarity)
+            .agg(F.max_by("part", F.struct("count", "part")).alias("key"), F.count("*").alias("parts"),
+                 F.sum("count").alias("rows")).where("parts > 1 AND rows > 2"))  # two rows have met already
+    apart = stage(placed.join(main, "band").where("part <> key").select("key", "node", "part").distinct(), "apart")
+    joined = placed.select(F.col("part").alias("key"), "node", "part").distinct().join(
+        apart.select("key").distinct(), "key")
+    more = _links(apart, joined.unionByName(apart), texts, shingle_words, similarity)
     roots = connected_components(links.union(more))
 
     grouped = (firsts.join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root")))
