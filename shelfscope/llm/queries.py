@@ -74,6 +74,10 @@ def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def _equal_to(kind: str):
+    return lambda value: F.when(value == kind, 1)
+
+
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts of the known formats, and all spans."""
     found = find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
@@ -82,8 +86,9 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     known = F.filter("secrets", lambda s: s["kind"] != "entropy")
-    count = {k: F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long") for k in ("assign", "access", "hex")}
-    return found.select("doc_id", *(c.alias(f"n_{k}") for k, c in count.items()),
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    return found.select("doc_id", *(F.size(F.array_compact(F.transform(kinds, _equal_to(kind)))).cast("long").alias(f"n_{kind}")
+                                    for kind in ("assign", "access", "hex")),
                         F.sha2(listed(known), 256).alias("base_sha256"), listed("secrets").alias("spans"))
 
 
