@@ -18,11 +18,12 @@ NA_TOKENS = (
 )
 
 # A plain decimal literal: optional sign, digits with optional fraction (or a
-# leading-dot fraction), optional exponent. No hex, no suffixes, no words.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# leading-dot fraction), optional exponent. No hex, no suffixes, no words, and
+# nothing after it: unlike $, \z does not pass over a final line break.
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Accepted timestamp layouts: a date, or a date with a time of day.
-TIMESTAMP_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def na_to_null(col: Column | str, tokens=NA_TOKENS) -> Column:

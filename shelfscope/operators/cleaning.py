@@ -130,12 +130,12 @@ def deduplicated_reviews(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> D
     return first.where(F.col("product_id").isNotNull() & (F.col("_text_length") >= min_length)).drop("_text_length")
 
 
-def label_reviews(deduplicated: DataFrame) -> DataFrame:
-    """Add the rule-based ``negative`` label and the word count."""
+def label_reviews(deduplicated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add the rule-based ``negative`` label and the word count; ``keep`` names columns to keep beside the clean ones."""
     return (deduplicated
             .withColumn("negative", negative_label("rating", "is_recommended"))
             .withColumn("review_length", word_count("review_text"))
-            .select(*CLEAN_REVIEW_COLUMNS))
+            .select(*CLEAN_REVIEW_COLUMNS, *keep))
 
 
 def clean_reviews(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFrame:

@@ -36,8 +36,7 @@ def add_terms(df: DataFrame, text_col: str = "review_text", out: str = "_terms",
     """
     w = words(F.col(text_col), 2)
     if stop_words:
-        stop = F.array(*[F.lit(s) for s in sorted(stop_words)])
-        w = F.filter(w, lambda x: ~F.array_contains(stop, x))
+        w = F.filter(w, lambda x: ~x.isin(*sorted(stop_words)))  # literals become one hash set
     with_words = df.withColumn("_words", w)
     terms = with_bigrams(F.col("_words")) if bigrams else F.col("_words")
     return with_words.withColumn(out, terms).drop("_words")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, features, scoring
 from ..session import checkpoint
-from ..sources.exports import ExportLayout, read_catalogue, read_review_shards
+from ..sources.exports import ExportLayout, read_catalogue, read_review_shards, path_exists
 
 
 class Delivery:
@@ -27,7 +27,8 @@ class Delivery:
         if layout is None:
             if folder is None:
                 raise ValueError("give a folder or a layout")
-            layout = ExportLayout.in_folder(folder)
+            csv = path_exists(spark, f"{folder.rstrip('/')}/product_info.csv")
+            layout = ExportLayout.in_folder(folder, ".csv" if csv else ".parquet")
         self.spark = spark
         self.layout = layout
         self.share = share

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluation, rating, sampling, scoring, sentiment, text, topics
 from ..operators import features as feature_ops
-from ..operators.stopwords import ENGLISH_STOP_WORDS
+from ..functions.text import clean_text, words
 from ..schema import (FEATURE_COLUMNS, REPORT_COLUMNS, SCORED_PRODUCT_COLUMNS, SCORED_REVIEW_COLUMNS,
                       TOPIC_REVIEW_COLUMNS)
 from ..session import checkpoint, new_output_dir
@@ -48,10 +48,19 @@ def review_tfidf(spark: SparkSession, folder: str, min_df: int = 5, max_terms: i
     return text.tfidf_long(with_terms, REVIEW_KEY, "_terms", vocab)
 
 
+def topic_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of the delivery's stop-word list, in the form that cleaned reviews have."""
+    entries = spark.read.parquet(f"{folder}/stop_words.parquet").select(clean_text("entry").alias("entry"))
+    return entries.select(F.explode(words(F.col("entry"), 2)).alias("word")).distinct()
+
+
 def topic_vocabulary(spark: SparkSession, folder: str, stop_words=None, min_df: int = 5,
                      max_terms: int = 10000) -> DataFrame:
-    """Topic vocabulary over all negative reviews: single words minus stop words, with idf."""
-    stop = stop_words if stop_words is not None else ENGLISH_STOP_WORDS.get()
+    """Topic vocabulary over all negative reviews: single words minus stop words, with idf.
+
+    Without ``stop_words``, the delivery's own list is used (a few hundred words).
+    """
+    stop = stop_words if stop_words is not None else {r.word for r in topic_stop_words(spark, folder).collect()}
     docs = Delivery(spark, folder).reviews.where(F.col("negative") == 1).select(*REVIEW_KEY)
     return text.build_vocabulary(text.add_terms(docs, bigrams=False, stop_words=stop), "_terms", min_df, max_terms)
 

@@ -103,8 +103,10 @@ def read_review_shards(spark: SparkSession, paths, tokens=NA_TOKENS) -> DataFram
         raise MissingColumnsError(f"Missing columns in review shards: {missing}")
     combined = None
     for number, frame in enumerate(frames, start=1):
+        # A CSV shard numbers its own lines; the shard's position comes first.
+        before = number << 48 if paths[number - 1].endswith(".csv") else 0
         part = frame.select(
-            F.col("row_order").cast("bigint").alias("row_order"),
+            (F.col("row_order").cast("bigint") + before).alias("row_order"),
             F.lit(number).cast("int").alias("shard"),
             *_as_text(frame, REVIEW_COLUMNS, tokens),
         )

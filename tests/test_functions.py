@@ -71,3 +71,9 @@ def test_risk_flag_boundaries(spark):
 def test_flag_probability_threshold(spark):
     df = spark.createDataFrame([(0.5,), (0.499,), (0.9,)], "p double")
     assert [r[0] for r in df.select(flag_probability("p")).collect()] == [1, 0, 1]
+
+
+def test_a_final_line_break_is_not_a_number_or_time(spark):
+    from shelfscope.functions.parsing import to_number, to_time
+    df = spark.createDataFrame([("24\n", "2020-01-01\n"), ("24", "2020-01-01")], "n string, t string")
+    assert [(r[0], r[1] is None) for r in df.select(to_number("n"), to_time("t")).collect()] == [(None, True), (24.0, False)]
