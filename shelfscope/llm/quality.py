@@ -118,13 +118,19 @@ def train_scorer(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray,
     if not len(labels):
         return weights
     common = np.bincount(features, minlength=FEATURES) >= 3
-    kept = common[features]
-    row = np.repeat(np.arange(len(labels)), np.diff(bounds))[kept]
-    features = features[kept]
+    # Rows are read in portions, so that only their features are held whole.
+    cuts = np.unique(np.append(np.searchsorted(bounds, np.arange(0, bounds[-1], 500_000)), len(labels)))
     for _ in range(rounds):
-        odds = np.bincount(row, weights[features], minlength=len(labels)) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels
-        slope = np.append(np.bincount(features, error[row], minlength=FEATURES), error.sum()) / len(labels)
+        slope = np.zeros(FEATURES + 1)
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            own = features[bounds[low]: bounds[high]]
+            row = np.repeat(np.arange(high - low), np.diff(bounds[low: high + 1]))
+            odds = np.bincount(row, weights[own], minlength=high - low) + weights[-1]
+            error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels[low:high]
+            slope[:-1] += np.bincount(own, error[row], minlength=FEATURES)
+            slope[-1] += error.sum()
+        slope[:-1] *= common
+        slope /= len(labels)
         sums += slope ** 2
         step = 0.5 / np.sqrt(sums)
         weights = weights - step * slope
