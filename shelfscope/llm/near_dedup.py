@@ -214,7 +214,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     joined = placed.select(F.col("part").alias("key"), "node", "part").distinct().join(
         apart.select("key").distinct(), "key")
     more = _links(apart, joined.unionByName(apart), texts, shingle_words, similarity)
-    roots = connected_components(links.union(more))
+    roots = connected_components(roots.union(more))
 
     grouped = (firsts.join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root")))
     smallest = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
