@@ -187,9 +187,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _signatures(shingle_words, ["id", "text"]),
         "id bigint, n_shingles bigint, node bigint, bands array<bigint>, s0 bigint, s1 bigint, s2 bigint, s3 bigint"),
         "signatures")
-    own = signed_docs.where("n_shingles > 0 AND id IS NOT NULL")
-    firsts = own.groupBy("node").agg(F.min("id").alias("id"))
-    nodes = own.join(firsts, ["node", "id"]).dropDuplicates(["node"])
+    signs = ["bands", "s0", "s1", "s2", "s3"]
+    nodes = stage(signed_docs.where("n_shingles > 0 AND id IS NOT NULL").groupBy("node").agg(
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in signs)), "sets")
+    firsts = nodes.select("node", "id")
     in_band = nodes.select("node", "s0", "s1", "s2", "s3", F.explode("bands").alias("band"))
     centres = in_band.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
     shared = stage(in_band.join(centres.drop("n"), "band"), "buckets")
