@@ -147,18 +147,23 @@ def clean_reviews(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFram
     return label_reviews(deduplicated_reviews(raw, min_length))
 
 
-def review_rejections(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFrame:
-    """Raw review rows that cleaning drops, each with the first reason that applies."""
+def review_rejections(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH, materialize=lambda df: df) -> DataFrame:
+    """Raw review rows that cleaning drops, each with the first reason that applies.
+
+    Texts are cleaned once and kept as digests; ``materialize`` may store those small
+    rows, as finding copies reads them more than once.
+    """
     typed = typed_reviews(raw)
     reason = (F.when(F.col("product_id").isNull(), "missing_product_id")
               .when(F.col("rating").isNull(), "missing_rating")
               .when(F.col("raw_text").isNull(), "missing_text")
               .when(F.col("_text_length") < min_length, "short_text"))
-    tagged = typed.select("row_order", "product_id", "review_text", reason.alias("reason"))
+    tagged = materialize(typed.select("row_order", "product_id", F.unhex(F.sha2("review_text", 256)).alias("_text"),
+                                      reason.alias("reason")))
     early = tagged.where(F.col("reason").isNotNull()).select("row_order", "product_id", "reason")
     passing = tagged.where(F.col("reason").isNull())
-    firsts = passing.groupBy("product_id", "review_text").agg(F.min("row_order").alias("_first_order"))
-    duplicates = (passing.join(firsts, ["product_id", "review_text"])
+    firsts = passing.groupBy("product_id", "_text").agg(F.min("row_order").alias("_first_order"))
+    duplicates = (passing.join(firsts, ["product_id", "_text"])
                   .where(F.col("row_order") != F.col("_first_order"))
                   .select("row_order", "product_id", F.lit("duplicate").alias("reason")))
     return early.unionByName(duplicates)

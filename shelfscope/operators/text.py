@@ -75,23 +75,25 @@ def build_vocabulary(docs: DataFrame, terms_col: str = "_terms", min_df: int = 5
         (F.log((1 + F.col("_n")) / (1 + F.col("document_frequency"))) + 1).alias("idf"))
 
 
-def tfidf_long(docs: DataFrame, key: list[str], terms_col: str, vocabulary: DataFrame) -> DataFrame:
-    """(key..., term, weight) for every vocabulary term in every document.
+def add_tfidf(docs: DataFrame, terms: list[str], idf: list[float], bigrams: bool = True, stop_words=None) -> DataFrame:
+    """Add ``idx`` and ``val``: places in ``terms`` and unit-length weights of each document's terms.
 
-    Counting happens on a compact document id (two independent hashes of the
-    key); the key columns are joined back only for the output rows.
+    Everything happens inside the row, so nothing is shuffled. A document without a
+    vocabulary term gets empty arrays.
     """
-    doc_id = F.struct(F.xxhash64(*[F.col(k) for k in key]).alias("h1"), F.hash(*[F.col(k) for k in key]).alias("h2"))
-    with_id = docs.select(*key, doc_id.alias("_doc"), F.col(terms_col).alias("_terms"))
-    occurrences = with_id.select("_doc", F.explode("_terms").alias("term"))
-    vocab = vocabulary.select("term", "idf")
-    # The vocabulary is capped at max_terms rows, so broadcasting it is bounded.
-    counted = occurrences.join(F.broadcast(vocab), "term").groupBy("_doc", "term", "idf").agg(
-        F.count(F.lit(1)).alias("_tf"))
-    raw = counted.withColumn("_w", F.col("_tf") * F.col("idf"))
-    norms = raw.groupBy("_doc").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
-    weighted = raw.join(norms, "_doc").select("_doc", "term", (F.col("_w") / F.col("_norm")).alias("weight"))
-    return with_id.select(*key, "_doc").join(weighted, "_doc").select(*key, "term", "weight")
+    weighted = tfidf_pipeline(terms, idf, output_col="_tok_out", bigrams=bigrams, stop_words=stop_words).transform(docs)
+    vector = F.unwrap_udt("_tok_out")
+    return drop_token_columns(weighted.withColumn("idx", vector["indices"]).withColumn("val", vector["values"]))
+
+
+def tfidf_long(docs: DataFrame, key: list[str], vocabulary: DataFrame, bigrams: bool = True) -> DataFrame:
+    """(key..., term, weight) for every vocabulary term in every document."""
+    terms, idf = collect_vocabulary(vocabulary)
+    # The vocabulary is capped, so broadcasting it is bounded.
+    places = docs.sparkSession.createDataFrame(list(enumerate(terms)), "place int, term string")
+    pairs = add_tfidf(docs, terms, idf, bigrams).select(*key, F.explode(F.arrays_zip("idx", "val")).alias("_p"))
+    return (pairs.select(*key, F.col("_p.idx").alias("place"), F.col("_p.val").alias("weight"))
+            .join(F.broadcast(places), "place").select(*key, "term", "weight"))
 
 
 def collect_vocabulary(vocabulary: DataFrame) -> tuple[list[str], list[float]]:
@@ -135,5 +137,5 @@ def _empty_text_frame(input_col: str) -> DataFrame:
     return spark.createDataFrame([], f"`{input_col}` string")
 
 
-__all__ = ["ENGLISH_STOP_WORDS", "add_terms", "build_vocabulary", "collect_vocabulary", "drop_token_columns",
+__all__ = ["ENGLISH_STOP_WORDS", "add_terms", "add_tfidf", "build_vocabulary", "collect_vocabulary", "drop_token_columns",
            "term_statistics", "tfidf_long", "tfidf_pipeline"]

@@ -69,3 +69,21 @@ def rising_negative_products(monthly: DataFrame, min_reviews: int = 20, min_incr
         F.col("b.z_score").alias("z_score"))
     rising = ((F.col("later_rate") - F.col("earlier_rate") >= min_increase) & (F.col("z_score") >= min_z))
     return out.withColumn("rising", F.coalesce(rising, F.lit(False)))
+
+
+def complaint_theme_trends(labelled: DataFrame, products: DataFrame, topic_names: list[str]) -> DataFrame:
+    """Per category and month: negative reviews, their count by topic id, and the commonest topic's name.
+
+    ``labelled`` holds dated negative reviews with a ``complaint_topic_id``. Reviews are
+    counted per product before they meet the catalogue, so a busy product joins as few rows.
+    """
+    month = F.trunc("submission_time", "month").alias("month")
+    counts = labelled.groupBy("product_id", month, "complaint_topic_id").agg(F.count("*").alias("_n"))
+    of_topic = [F.coalesce(F.sum(F.when(F.col("complaint_topic_id") == i, F.col("_n"))), F.lit(0)).cast("bigint")
+                for i in range(len(topic_names))]
+    monthly = (counts.join(products.select("product_id", "primary_category"), "product_id")
+               .groupBy("primary_category", "month")
+               .agg(F.sum("_n").cast("bigint").alias("negative_count"), F.array(*of_topic).alias("topic_counts")))
+    first_largest = F.array_position("topic_counts", F.array_max("topic_counts")).cast("int")
+    names = F.array(*[F.lit(name) for name in topic_names])
+    return monthly.withColumn("top_complaint_topic", F.element_at(names, first_largest))

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, evaluation, ranking, reports, scoring, trends
+from ..operators import audit, cleaning, evaluation, ranking, reports, scoring, trends
 from ..operators import features as feature_ops
-from ..schema import FEATURE_COLUMNS, RATING_NUMERIC_FEATURES, REPORT_COLUMNS, REPORT_SCHEMA
+from ..schema import (CATALOGUE_COLUMNS, FEATURE_COLUMNS, RATING_NUMERIC_FEATURES, REPORT_COLUMNS, REPORT_SCHEMA,
+                      REVIEW_COLUMNS)
 from ..session import checkpoint, new_output_dir
-from ..sources.exports import ExportLayout, required_column_report
+from ..sources.exports import ExportLayout, read_text_table, required_column_report
 from ..sources.sinks import (metrics_document, read_csv, read_report, write_csv, write_json_record,
                              write_parquet)
 from .delivery import Delivery
@@ -73,7 +74,7 @@ def product_rejections(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Review lines dropped by cleaning, with the first reason that applies."""
-    return cleaning.review_rejections(Delivery(spark, folder).raw_reviews)
+    return cleaning.review_rejections(Delivery(spark, folder).raw_reviews, materialize=checkpoint)
 
 
 def publish_prepared(d: Delivery, out: str) -> dict[str, str]:
@@ -118,6 +119,16 @@ def approx_feature_medians(spark: SparkSession, folder: str, accuracy: int = 100
     return row.selectExpr(f"stack({len(RATING_NUMERIC_FEATURES)}, {stack}) as (feature, median)")
 
 
+def raw_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and unreadable values in every required column of every export."""
+    layout = Delivery(spark, folder).layout
+    exports = {"catalogue": (layout.catalogue, CATALOGUE_COLUMNS)}
+    exports |= {f"reviews_{i}": (path, REVIEW_COLUMNS) for i, path in enumerate(layout.review_shards, start=1)}
+    tables = {source: (read_text_table(spark, path), columns) for source, (path, columns) in exports.items()}
+    return audit.value_audit({source: (table, [c for c in columns if c in table.columns])
+                              for source, (table, columns) in tables.items()})
+
+
 # -- stand-in report and report queries --------------------------------------
 
 def standin_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,28 +200,25 @@ def publish_report_csv(spark: SparkSession, folder: str, out: str | None = None)
     return read_report(spark, path)
 
 
-def dashboard_report(spark: SparkSession, folder: str, brands=None, categories=None, risks=None) -> DataFrame:
-    """The report page from the published report: every panel as tagged rows.
+def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report page of every saved view, from the published report: all panels as tagged rows.
 
-    Publishes the stand-in report, reads it back, applies one selection and
-    returns one table whose ``panel`` column says which panel a row belongs to
-    (facets, kpis, top_products, risk_distribution, risk_points,
-    top_complaints, table) and whose ``row`` holds that panel's row as JSON.
+    ``panel`` names the panel, ``view_id`` the saved view (NULL for the facets, which all
+    views share) and ``row`` holds that panel's row as JSON.
     """
-    report = publish_report_csv(spark, folder)
-    chosen = reports.filter_report(report, brands, categories, risks)
+    report, views = checkpoint(publish_report_csv(spark, folder)), Delivery(spark, folder).views
     panels = {
-        "facets": reports.report_facets(report),
-        "kpis": reports.report_kpis(chosen),
-        "top_products": reports.top_products(chosen),
-        "risk_distribution": reports.risk_distribution(chosen),
-        "risk_points": reports.risk_points(chosen),
-        "top_complaints": reports.top_complaints(chosen),
-        "table": scoring.ranked_report(chosen),
+        "facets": reports.report_facets(report).withColumn("view_id", F.lit(None).cast("bigint")),
+        "kpis": reports.view_kpis(report, views),
+        "top_products": reports.view_top_products(report, views),
+        "risk_distribution": reports.view_risk_distribution(report, views),
+        "risk_points": reports.view_filtered_products(report, views),
+        "top_complaints": reports.view_top_complaints(report, views),
     }
     out = None
     for name, frame in panels.items():
-        tagged = frame.select(F.lit(name).alias("panel"), F.to_json(F.struct(*frame.columns)).alias("row"))
+        row = F.to_json(F.struct(*(c for c in frame.columns if c != "view_id")))
+        tagged = frame.select(F.lit(name).alias("panel"), "view_id", row.alias("row"))
         out = tagged if out is None else out.unionByName(tagged)
     return out
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation, rating, sampling, scoring, sentiment, text, topics
+from ..operators import evaluation, rating, sampling, scoring, sentiment, text, topics, trends
 from ..operators import features as feature_ops
 from ..functions.text import clean_text, words
 from ..schema import (FEATURE_COLUMNS, REPORT_COLUMNS, SCORED_PRODUCT_COLUMNS, SCORED_REVIEW_COLUMNS,
@@ -45,7 +45,7 @@ def review_tfidf(spark: SparkSession, folder: str, min_df: int = 5, max_terms: i
     docs = Delivery(spark, folder).reviews.select(*REVIEW_KEY)
     with_terms = text.add_terms(docs, bigrams=True)
     vocab = text.build_vocabulary(with_terms, "_terms", min_df, max_terms)
-    return text.tfidf_long(with_terms, REVIEW_KEY, "_terms", vocab)
+    return text.tfidf_long(docs, REVIEW_KEY, vocab)
 
 
 def topic_stop_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,14 +203,19 @@ def fit_topics(reviews: DataFrame, cap: int | None = 50000, stop_words=None) ->
     """Sample negative reviews and fit the five-topic model; fails without negatives."""
     negatives = reviews.where(F.col("negative") == 1).select(*REVIEW_KEY)
     if negatives.limit(1).count() == 0:
-        raise ValueError("No negative reviews available for topic modelling")
+        raise ValueError("complaint topics need at least one negative review")
     sample = sampling.capped_sample(negatives, REVIEW_KEY, cap, SEED)
     return topics.fit_topic_model(checkpoint(sample), k=5, seed=SEED, stop_words=stop_words)
 
 
-def train_topic_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Five complaint topics, each named by its four heaviest terms; the model is saved."""
-    model = fit_topics(Delivery(spark, folder).reviews)
+def train_topic_model(spark: SparkSession, folder: str, out: str | None = None, cap: int | None = 50000,
+                      stop_words=None) -> DataFrame:
+    """Five complaint topics, each named by its four heaviest terms; the model is saved.
+
+    ``cap`` bounds the training sample (None: all negative reviews); ``stop_words``
+    replaces the English list.
+    """
+    model = fit_topics(Delivery(spark, folder).reviews, cap, stop_words)
     model.save(spark, f"{out or new_output_dir(spark, 'topic_model')}/model")
     return topics.topic_table(model, spark)
 
@@ -245,6 +250,14 @@ def top_complaint_topics(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.top_topic_per_product(scoring.topic_counts(labelled))
 
 
+def complaint_theme_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative reviews of each product category and month, counted by learned complaint topic."""
+    d = Delivery(spark, folder)
+    model = fit_topics(d.reviews)
+    labelled = topics.assign_topics(model, d.reviews.where("negative = 1 AND submission_time IS NOT NULL"))
+    return trends.complaint_theme_trends(labelled, d.products, model.names)
+
+
 # -- reload and the full run ---------------------------------------------------
 
 def sentiment_model_reload(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.operators import rating, sentiment, topics
+from shelfscope.operators import rating, sentiment, text, topics
 from shelfscope.plans import jobs
 
 # Made-up review texts for the tests: five complaint themes and some praise.
@@ -93,7 +93,7 @@ def test_weights_satisfy_optimality(spark, corpus):
     model = topics.fit_topic_model(negatives, k=5, min_df=2, stop_words=frozenset(), max_iter=30)
     h = model.components
     w = topics.topic_weights(model, negatives).collect()
-    x = topics.document_matrix(negatives, ["product_id", "review_text"], model.terms, model.idf, frozenset()).collect()
+    x = text.add_tfidf(negatives, model.terms, model.idf, bigrams=False).collect()
     dense = {}
     for r in x:
         v = np.zeros(len(model.terms))
@@ -107,6 +107,20 @@ def test_weights_satisfy_optimality(spark, corpus):
         assert np.all(np.abs(grad[wr > 1e-9]) < 1e-5)
 
 
+def test_assigning_topics_moves_no_rows(spark, corpus):
+    model = topics.fit_topic_model(corpus.where("negative = 1"), k=5, min_df=2, stop_words=frozenset(), max_iter=3)
+    rows = spark.createDataFrame(corpus.collect(), corpus.schema)
+    plan = topics.assign_topics(model, rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_text_without_known_terms_gets_topic_zero(spark, corpus):
+    model = topics.fit_topic_model(corpus.where("negative = 1"), k=5, min_df=2, stop_words=frozenset(), max_iter=3)
+    odd = spark.createDataFrame([("p", "qqqq", 1), ("p", "", 1), ("p", "qqqq zz", None)],
+                                "product_id string, review_text string, negative int")
+    assert [r["complaint_topic_id"] for r in topics.assign_topics(model, odd).orderBy("negative").collect()] == [None, 0, 0]
+
+
 def test_zero_document_gets_topic_zero(spark):
     weights = spark.createDataFrame([([0.0, 0.0, 0.0],), ([0.1, 0.4, 0.4],)], "w array<double>")
     got = [r[0] for r in weights.select(F.array_position("w", F.array_max("w")) - 1).collect()]

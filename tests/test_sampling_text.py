@@ -66,7 +66,7 @@ def test_tfidf_golden(spark):
     terms = text.add_terms(docs, bigrams=False)
     vocab = text.build_vocabulary(terms, "_terms", min_df=1, max_terms=100)
     got = {(r["product_id"], r["term"]): r["weight"]
-           for r in text.tfidf_long(terms, ["product_id", "review_text"], "_terms", vocab).collect()}
+           for r in text.tfidf_long(docs, ["product_id", "review_text"], vocab, bigrams=False).collect()}
     assert got[("d1", "dry")] == pytest.approx(0.707107, abs=1e-6)
     assert got[("d2", "dry")] == pytest.approx(0.835592, abs=1e-6)
     assert got[("d2", "patches")] == pytest.approx(0.549351, abs=1e-6)
@@ -97,7 +97,7 @@ def test_tfidf_pipeline_matches_long_form(spark):
     terms, idf = text.collect_vocabulary(vocab)
     pipe = text.tfidf_pipeline(terms, idf, bigrams=True)
     vectors = {r["product_id"]: r["features"] for r in pipe.transform(docs).collect()}
-    long = text.tfidf_long(with_terms, ["product_id", "review_text"], "_terms", vocab).collect()
+    long = text.tfidf_long(docs, ["product_id", "review_text"], vocab).collect()
     for r in long:
         assert vectors[r["product_id"]][terms.index(r["term"])] == pytest.approx(r["weight"])
 
