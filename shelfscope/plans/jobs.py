@@ -113,7 +113,7 @@ def approx_median_rating(spark: SparkSession, folder: str, accuracy: int = 10000
 
 def approx_feature_medians(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate medians of the ten numeric rating features (bounded memory)."""
-    feats = Delivery(spark, folder).features
+    feats = Delivery(spark, folder, share=False).features
     row = feats.agg(*[F.percentile_approx(c, 0.5, accuracy).cast("double").alias(c) for c in RATING_NUMERIC_FEATURES])
     stack = ", ".join(f"'{c}', `{c}`" for c in RATING_NUMERIC_FEATURES)
     return row.selectExpr(f"stack({len(RATING_NUMERIC_FEATURES)}, {stack}) as (feature, median)")

@@ -77,7 +77,7 @@ def sentiment_split(reviews: DataFrame) -> DataFrame:
 
 def rating_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded 20% hold-out of products."""
-    return rating_split(Delivery(spark, folder).features).select("product_id", "in_holdout")
+    return rating_split(Delivery(spark, folder, share=False).features).select("product_id", "in_holdout")
 
 
 def sentiment_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,17 +95,17 @@ def topic_training_sample(spark: SparkSession, folder: str, cap: int | None = 50
 
 def rating_feature_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Median, mean and population deviation of the ten numeric rating features."""
-    return rating.numeric_statistics(Delivery(spark, folder).features)
+    return rating.numeric_statistics(Delivery(spark, folder, share=False).features)
 
 
 def category_feature_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Mode, its count and the distinct-value count of the four categorical rating features."""
-    return rating.category_modes(Delivery(spark, folder).features)
+    return rating.category_modes(Delivery(spark, folder, share=False).features)
 
 
 def rating_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised numeric and one-hot categorical feature vector of every product."""
-    return rating.feature_vectors(Delivery(spark, folder).features)
+    return rating.feature_vectors(Delivery(spark, folder, share=False).features)
 
 
 # -- sentiment model ----------------------------------------------------------
