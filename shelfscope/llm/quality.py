@@ -111,31 +111,46 @@ def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[
     return yes, table
 
 
+def _totals(values: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of ``values[places]`` between successive bounds, read in portions of about a million places."""
+    sums, filled = np.zeros(len(bounds) - 1), np.flatnonzero(np.diff(bounds))
+    begins = np.append(bounds[filled], bounds[-1])
+    cuts = np.unique(np.append(np.searchsorted(begins, np.arange(0, bounds[-1], 1_000_000)), len(filled)))
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        part = values[places[begins[low]: begins[high]]]
+        sums[filled[low:high]] = np.add.reduceat(part, begins[low:high] - begins[low])
+    return sums
+
+
 def train_scorer(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray,
                  rounds: int = 120, sparsity: float = 5e-4) -> np.ndarray:
-    """Weights of a logistic scorer with an L1 penalty; the last weight is the constant."""
-    weights, sums = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
+    """Weights of a logistic scorer with an L1 penalty; the last weight is the constant.
+
+    Features of fewer than three rows keep the weight 0.
+    """
+    result = np.zeros(FEATURES + 1)
     if not len(labels):
-        return weights
+        return result
     common = np.bincount(features, minlength=FEATURES) >= 3
-    # Rows are read in portions, so that only their features are held whole.
-    cuts = np.unique(np.append(np.searchsorted(bounds, np.arange(0, bounds[-1], 500_000)), len(labels)))
+    used = np.flatnonzero(common)
+    kept = common[features]
+    bounds = np.concatenate([[0], np.cumsum(kept)])[bounds]
+    places = (np.cumsum(common, dtype=np.int32) - 1)[features[kept]]
+    # The same entries by feature: each one's rows, for the slopes.
+    rows = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(bounds))[np.argsort(places, kind="stable")]
+    row_bounds = np.concatenate([[0], np.cumsum(np.bincount(places, minlength=len(used)))])
+
+    weights, sums = np.zeros(len(used) + 1), np.full(len(used) + 1, 1e-8)
     for _ in range(rounds):
-        slope = np.zeros(FEATURES + 1)
-        for low, high in zip(cuts[:-1], cuts[1:]):
-            own = features[bounds[low]: bounds[high]]
-            row = np.repeat(np.arange(high - low), np.diff(bounds[low: high + 1]))
-            odds = np.bincount(row, weights[own], minlength=high - low) + weights[-1]
-            error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels[low:high]
-            slope[:-1] += np.bincount(own, error[row], minlength=FEATURES)
-            slope[-1] += error.sum()
-        slope[:-1] *= common
-        slope /= len(labels)
+        odds = _totals(weights, places, bounds) + weights[-1]
+        error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels
+        slope = np.append(_totals(error, rows, row_bounds), error.sum()) / len(labels)
         sums += slope ** 2
         step = 0.5 / np.sqrt(sums)
-        weights = weights - step * slope
+        weights -= step * slope
         weights[:-1] = np.sign(weights[:-1]) * np.maximum(0, np.abs(weights[:-1]) - step[:-1] * sparsity)
-    return weights
+    result[used], result[-1] = weights[:-1], weights[-1]
+    return result
 
 
 def _score(weights, columns: list[str], at: int):
