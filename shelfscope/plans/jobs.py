@@ -15,7 +15,7 @@ from ..operators import features as feature_ops
 from ..schema import (CATALOGUE_COLUMNS, FEATURE_COLUMNS, RATING_NUMERIC_FEATURES, REPORT_COLUMNS, REPORT_SCHEMA,
                       REVIEW_COLUMNS)
 from ..session import checkpoint, new_output_dir
-from ..sources.exports import ExportLayout, read_text_table, required_column_report
+from ..sources.exports import read_text_table, required_column_report
 from ..sources.sinks import (metrics_document, read_csv, read_report, write_csv, write_json_record,
                              write_parquet)
 from .delivery import Delivery
@@ -35,7 +35,7 @@ def load_raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which required columns the catalogue and the review shards carry; fails on any gap."""
-    layout = ExportLayout.in_folder(folder)
+    layout = Delivery(spark, folder).layout
     return required_column_report(spark, layout.catalogue, layout.review_shards)
 
 
@@ -225,25 +225,29 @@ def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- stand-in evaluations and run metrics ------------------------------------
 
+def _low_ratings(reviews: DataFrame) -> DataFrame:
+    """Labels, with 'rating below 3' as the prediction."""
+    return reviews.select(F.col("negative").alias("label"), (F.col("rating") < 3).cast("int").alias("prediction"))
+
+
+def _category_means(features: DataFrame) -> DataFrame:
+    """Ratings, with the category's mean as the prediction."""
+    return features.select(F.col("rating").alias("label"), F.col("category_avg_rating").alias("prediction"))
+
+
 def sentiment_metrics_standin(spark: SparkSession, folder: str) -> DataFrame:
     """Negative-class metrics with 'rating below 3' standing in for the classifier."""
-    r = Delivery(spark, folder, share=False).reviews
-    scored = r.select(F.col("negative").alias("label"), (F.col("rating") < 3).cast("int").alias("prediction"))
-    return evaluation.binary_metrics(scored)
+    return evaluation.binary_metrics(_low_ratings(Delivery(spark, folder, share=False).reviews))
 
 
 def classification_report_standin(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class report with 'rating below 3' standing in for the classifier."""
-    r = Delivery(spark, folder, share=False).reviews
-    scored = r.select(F.col("negative").alias("label"), (F.col("rating") < 3).cast("int").alias("prediction"))
-    return evaluation.classification_report(scored)
+    return evaluation.classification_report(_low_ratings(Delivery(spark, folder, share=False).reviews))
 
 
 def regression_metrics_standin(spark: SparkSession, folder: str) -> DataFrame:
     """Rating error metrics with the category mean standing in for the rating model."""
-    f = Delivery(spark, folder, share=False).features
-    return evaluation.regression_metrics(f.select(F.col("rating").alias("label"),
-                                                  F.col("category_avg_rating").alias("prediction")))
+    return evaluation.regression_metrics(_category_means(Delivery(spark, folder, share=False).features))
 
 
 def run_metrics_record(sentiment: DataFrame, rating: DataFrame, topic_names: DataFrame, counts: DataFrame,
@@ -260,8 +264,8 @@ def run_metrics_record(sentiment: DataFrame, rating: DataFrame, topic_names: Dat
 def run_metrics_standin(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Assemble the run metrics from stand-in evaluations; publish them as one JSON document."""
     d = Delivery(spark, folder)
-    sentiment = sentiment_metrics_standin(spark, folder)
-    rating = regression_metrics_standin(spark, folder)
+    sentiment = evaluation.binary_metrics(_low_ratings(d.reviews))
+    rating = evaluation.regression_metrics(_category_means(d.features))
     # Topic ids are positions of the distinct stand-in names in code-point order;
     # the number of distinct names is bounded by the vocabulary of first words.
     names = d.standin_top_topics.select(F.col("top_complaint_topic").alias("topic_name")).distinct()

@@ -116,13 +116,16 @@ def sentiment_logistic_coefficients(spark: SparkSession, folder: str) -> DataFra
     return sentiment.coefficients(model)
 
 
+def fit_sentiment(reviews: DataFrame):
+    """Split and fit on the training part: (model, split reviews)."""
+    split = checkpoint(sentiment_split(reviews.select(*REVIEW_KEY, "negative")))
+    return sentiment.fit_sentiment_model(split.where(~F.col("in_holdout"))), split
+
+
 def fit_and_evaluate_sentiment(reviews: DataFrame):
     """Split, fit on the training part, evaluate on the hold-out: (model, metrics row, report)."""
-    split = checkpoint(sentiment_split(reviews.select(*REVIEW_KEY, "negative")))
-    train = split.where(~F.col("in_holdout"))
-    test = split.where(F.col("in_holdout"))
-    model = sentiment.fit_sentiment_model(train)
-    predicted = sentiment.score_reviews(model, test).select(
+    model, split = fit_sentiment(reviews)
+    predicted = sentiment.score_reviews(model, split.where("in_holdout")).select(
         F.col("negative").alias("label"), F.col("pred_negative").alias("prediction"))
     predicted = checkpoint(predicted)
     counts = split.agg(F.count_if(~F.col("in_holdout")).alias("n_train"), F.count_if("in_holdout").alias("n_test"))
@@ -143,14 +146,14 @@ def train_sentiment_model(spark: SparkSession, folder: str, out: str | None = No
 def score_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean review with the fitted classifier's probability and flag."""
     reviews = Delivery(spark, folder).reviews
-    model, _, _ = fit_and_evaluate_sentiment(reviews)
+    model, _ = fit_sentiment(reviews)
     return sentiment.score_reviews(model, reviews).select(*SCORED_REVIEW_COLUMNS)
 
 
 def model_negative_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Features with the negative rate replaced by the mean model probability per product."""
     d = Delivery(spark, folder)
-    model, _, _ = fit_and_evaluate_sentiment(d.reviews)
+    model, _ = fit_sentiment(d.reviews)
     return feature_ops.model_negative_rate(d.features, sentiment.score_reviews(model, d.reviews))
 
 
@@ -172,7 +175,7 @@ def fit_and_evaluate_rating(features: DataFrame, kind: str = "gbt", trees: int |
 
 
 def _model_rate_features(d: Delivery) -> DataFrame:
-    model, _, _ = fit_and_evaluate_sentiment(d.reviews)
+    model, _ = fit_sentiment(d.reviews)
     return checkpoint(feature_ops.model_negative_rate(d.features, sentiment.score_reviews(model, d.reviews)))
 
 
@@ -238,7 +241,7 @@ def topic_weights(spark: SparkSession, folder: str) -> DataFrame:
 def assign_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Scored reviews with the dominant complaint topic of each negative review."""
     reviews = Delivery(spark, folder).reviews
-    model, _, _ = fit_and_evaluate_sentiment(reviews)
+    model, _ = fit_sentiment(reviews)
     scored = sentiment.score_reviews(model, reviews).select(*SCORED_REVIEW_COLUMNS)
     return topics.assign_topics(fit_topics(reviews), scored).select(*TOPIC_REVIEW_COLUMNS)
 
@@ -269,7 +272,7 @@ def sentiment_model_reload(spark: SparkSession, folder: str, out: str | None = N
     """
     d = Delivery(spark, folder)
     out = out or new_output_dir(spark, "model_reload")
-    s_model, _, _ = fit_and_evaluate_sentiment(d.reviews)
+    s_model, _ = fit_sentiment(d.reviews)
     s_model.save(f"{out}/sentiment")
     s_back = sentiment.SentimentModel.load(f"{out}/sentiment")
     before = sentiment.score_reviews(s_model, d.reviews).select(*REVIEW_KEY, F.col("negative_probability").alias("a"))
