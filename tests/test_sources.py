@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.plans import jobs
 from shelfscope.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from shelfscope.sources import MissingColumnsError, read_report, required_column_report, write_csv
 
@@ -43,3 +44,10 @@ def test_review_title_missing_from_one_shard_still_passes(spark, tiny):
     rows = required_column_report(spark, f"{tiny}/product_info.parquet", shards).where(
         F.col("column_name") == "review_title").collect()
     assert all(r["present"] for r in rows)
+
+
+def test_required_columns_of_a_csv_delivery(spark, tiny, scratch_dir):
+    for name in ["product_info", *(f"review_shard_{i}" for i in range(1, 6))]:
+        spark.read.parquet(f"{tiny}/{name}.parquet").limit(5).write.option("header", True).csv(f"{scratch_dir}/{name}.csv")
+    found = jobs.check_required_columns(spark, str(scratch_dir)).collect()
+    assert found == jobs.check_required_columns(spark, tiny).collect()
