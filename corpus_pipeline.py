@@ -26,9 +26,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove the lines that ten or more documents share."""
-    cut = drop_frequent_lines(docs, min_docs=10).select(docs.columns)
-    return cut.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep each line that ten or more documents share in the first of them only.
+
+    Documents of which nothing is left are copies of what others keep, and go.
+    """
+    cut = drop_frequent_lines(docs, min_docs=10, keep_first_by="doc_id")
+    left = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x09-\x0D\x20]"))
+    return left.select(docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

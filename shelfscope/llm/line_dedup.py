@@ -107,14 +107,22 @@ def _document_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             keys, row = keys[order], row[order]
             fresh = np.ones(len(keys), dtype=bool)
             fresh[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(signed(keys[fresh]))], names=["key"])
+            ids = [x.take(pa.array(row[fresh])) for x in part.columns[1:]]
+            yield pa.RecordBatch.from_arrays([pa.array(signed(keys[fresh])), *ids], names=["key", "holder"][:1 + len(ids)])
 
 
-def count_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """The number of documents, ``n_docs``, that hold each line ``key``."""
+def count_lines(docs: DataFrame, text_column: str = "text", id_column: str | None = None) -> DataFrame:
+    """The number of documents, ``n_docs``, that hold each line ``key``.
+
+    With ``id_column``, also the smallest id among them as ``holder``.
+    """
     ship_package(docs.sparkSession)
-    return (docs.select(text_column).mapInArrow(_document_keys, "key bigint")
-            .groupBy("key").agg(F.count("*").alias("n_docs")))
+    if id_column is None:
+        return (docs.select(text_column).mapInArrow(_document_keys, "key bigint")
+                .groupBy("key").agg(F.count("*").alias("n_docs")))
+    kind = docs.schema[id_column].dataType.simpleString()
+    return (docs.select(text_column, id_column).mapInArrow(_document_keys, f"key bigint, holder {kind}")
+            .groupBy("key").agg(F.count("*").alias("n_docs"), F.min("holder").alias("holder")))
 
 
 def update_counts(counts: DataFrame, added: DataFrame | None = None, deleted: DataFrame | None = None,
@@ -162,6 +170,15 @@ def _mistaken(frequent):
     return work
 
 
+def _held(held: pa.Array, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which lines are among the keys that their own document holds for all others."""
+    found = np.zeros(len(keys), dtype=bool)
+    for row in np.flatnonzero(held.is_valid().to_numpy(zero_copy_only=False)):
+        own = slice(rows[row], rows[row + 1])
+        found[own] = np.isin(signed(keys[own]), held[int(row)].values.to_numpy())
+    return found
+
+
 def _drop(frequent, columns: list[str], at: int):
     def work(batches):
         for batch in batches:
@@ -169,30 +186,42 @@ def _drop(frequent, columns: list[str], at: int):
                 data, offsets, starts, ends, rows, keys, filled = split_lines(part.column(at))
                 gone = np.zeros(len(keys), dtype=bool)
                 gone[filled] = frequent.value.contains(keys[filled])
+                gone &= ~_held(part.column("held"), rows, keys)
                 text = join_spans(data, offsets, starts, ends, rows, ~gone, 0x0A)
                 dropped = np.diff(np.concatenate([[0], np.cumsum(gone)])[rows])
                 lines = part.column("n_lines").fill_null(0).to_numpy()
                 lines = np.where(lines > 0, lines, np.diff(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [*(text if i == at else part.column(i) for i in range(len(columns))), pa.array(lines),
-                     pa.array(part.column("n_dropped").to_numpy() + dropped)],
-                    names=[*columns, "n_lines", "n_dropped"])
+                    [*(text if i == at else part.column(i) for i in range(len(columns))), part.column("held"),
+                     pa.array(lines), pa.array(part.column("n_dropped").to_numpy() + dropped)],
+                    names=[*columns, "held", "n_lines", "n_dropped"])
     return work
 
 
 def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, text_column: str = "text",
-                        counts: DataFrame | None = None) -> DataFrame:
+                        counts: DataFrame | None = None, keep_first_by: str | None = None) -> DataFrame:
     """Drop every line whose key occurs in ``min_docs`` documents or more.
 
     ``counts`` is a table of :func:`count_lines` that covers ``docs``; it is made from them if
     not given. Returns the input columns, with the other lines joined by line breaks as the
     text, and ``n_lines`` (before dropping) and ``n_dropped``. A null or empty text is one
     blank line; blank lines stay. Repeated rows count as documents of their own.
+
+    With ``keep_first_by``, an id column, each frequent line stays in the document with the
+    smallest id that holds it, so no line leaves the corpus, and of many equal documents
+    one keeps its text. Lines that only documents without an id hold stay everywhere.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    counts = stage(count_lines(docs, text_column), "line-counts") if counts is None else counts
-    frequent, rare = counts.where(F.col("n_docs") >= min_docs), counts.where(F.col("n_docs") < min_docs)
+    if counts is None:
+        counts = stage(count_lines(docs, text_column, keep_first_by), "line-counts")
+    elif keep_first_by is not None:
+        holders = count_lines(docs, text_column, keep_first_by).select("key", "holder")
+        counts = stage(counts.select("key", "n_docs").join(holders, "key"), "line-counts")
+    shared = F.col("n_docs") >= min_docs
+    if keep_first_by is not None:
+        shared &= F.col("holder").isNotNull()
+    frequent, rare = counts.where(shared), counts.where(~shared)
     shards = frequent.count() // SHARD_KEYS + 1
     filters = stage(frequent.select("key", F.pmod("key", F.lit(shards)).alias("shard")).groupBy("shard")
                     .applyInPandas(_build, "shard bigint, size bigint, buckets binary"), "line-filters")
@@ -200,8 +229,14 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, text_column: str =
     names = docs.columns
     at, columns = names.index(text_column), [f"c{i}" for i in range(len(names))]
     schema = ", ".join(f"{c} {f.dataType.simpleString()}" for c, f in zip(columns, docs.schema))
-    schema += ", n_lines bigint, n_dropped bigint"
-    result = docs.toDF(*columns).withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")})
+    schema += ", held array<bigint>, n_lines bigint, n_dropped bigint"
+    result = docs.toDF(*columns)
+    if keep_first_by is None:
+        result = result.withColumn("held", F.lit(None).cast("array<bigint>"))
+    else:
+        held = frequent.groupBy("holder").agg(F.collect_list("key").alias("held"))
+        result = result.join(held, F.col(columns[names.index(keep_first_by)]) == F.col("holder"), "left").drop("holder")
+    result = result.withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")})
     # Each pass holds a bounded number of filters and drops the lines of their shards.
     for first in range(0, shards, SHARDS_AT_ONCE):
         if first:
@@ -211,4 +246,4 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, text_column: str =
         wrong = rare.select("key").mapInArrow(_mistaken(spark.sparkContext.broadcast(lines)), "key bigint").collect()
         lines.mistaken = np.array([r.key for r in wrong], dtype=np.int64).view(np.uint64)
         result = result.mapInArrow(_drop(spark.sparkContext.broadcast(lines), columns, at), schema)
-    return result.toDF(*names, "n_lines", "n_dropped")
+    return result.drop("held").toDF(*names, "n_lines", "n_dropped")

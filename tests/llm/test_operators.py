@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from shelfscope.llm import queries
 from shelfscope.llm.chat import format_conversations, read_conversations
 from shelfscope.llm.decontamination import find_contamination
@@ -219,6 +220,27 @@ def test_lines_match_exact_counts(spark, made_up):
     assert drop_frequent_lines(frame(spark, [])).count() == 0
 
 
+def test_frequent_lines_stay_in_their_first_document(spark):
+    # Made-up texts: twelve equal documents, a line that they share with others, and rows without an id.
+    copy = "Shared line\nfirst of the copies\n\nsecond of the copies"
+    rows = [(3, "own text\nshared LINE ")] + [(i, copy) for i in range(20, 8, -1)] + [(None, "no id")] * 12
+    want = {3: rows[0][1], 9: copy.partition("\n")[2], None: "no id"} | {i: "" for i in range(10, 21)}
+    docs = frame(spark, rows)
+    for counts in (None, count_lines(docs)):
+        got = drop_frequent_lines(docs, min_docs=10, counts=counts, keep_first_by="doc_id").collect()
+        assert len(got) == len(rows) and {r.doc_id: r.text for r in got} == want
+
+
+def test_pipeline_keeps_one_of_many_copies(spark):
+    # Made-up texts.
+    copy = "one line that all copies have\nand another line of theirs"
+    docs = frame(spark, [(i, copy, 0) for i in range(30)] + [(30, "alone", 0), (31, "", 0)],
+                 "doc_id bigint, text string, n_chars bigint")
+    cut = corpus_pipeline.drop_boilerplate(spark, docs, "")
+    left = corpus_pipeline.keep_one_copy(spark, cut, "").collect()
+    assert {tuple(r) for r in left} == {(0, copy, len(copy)), (30, "alone", 5), (31, "", 0)}
+
+
 def test_line_counts_are_reversible(spark, made_up):
     docs = frame(spark, made_up)
     old, new = docs.where("doc_id < 50"), docs.where("doc_id >= 50")
