@@ -36,7 +36,8 @@ class CuckooFilter:
 
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         prints = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        one = hashes & np.uint64(self.size - 1)
+        # Mixed again, as the keys of one shard can agree in their low bits.
+        one = mix(hashes) & np.uint64(self.size - 1)
         return prints, one, one ^ self._jump(prints)
 
     def _jump(self, prints: np.ndarray) -> np.ndarray:

@@ -259,6 +259,14 @@ def test_cuckoo_filter_inserts_and_deletes():
     assert not found.contains(values[:1000]).any() and found.contains(values[1000:3000]).all()
 
 
+def test_cuckoo_filter_holds_one_shard_of_four():
+    values = np.random.default_rng(3).integers(0, 1 << 61, 27_000, dtype=np.uint64) * np.uint64(4) + np.uint64(1)
+    found = CuckooFilter(len(values))
+    assert len(values) > 0.8 * found.buckets.size
+    found.insert(values)
+    assert found.contains(values).all()
+
+
 def test_secrets(spark):
     # All credentials below are made up.
     access, digest = "AKIA" + "B7" * 9, "deadbeef" * 4
