@@ -125,7 +125,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_column: str =
     Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``, computed in
     double precision; ties go to the smaller id. A row is no neighbour of its own id.
     Vectors that are null or zero, hold null or non-finite components, or differ in length
-    from the longest vectors take no part. ``certainty`` is the chance with which each
+    from the most frequent length take no part. ``certainty`` is the chance with which each
     neighbour must have been seen in its block before a search may stop.
     """
     ship_package(vectors.sparkSession)
@@ -138,9 +138,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_column: str =
 
     usable = valid(vectors)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    facts = usable.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("size"), F.max(square).alias("square")).first()
-    longest, size = float(facts["square"] or 0) ** 0.5, facts["size"] or 0
-    blocks = facts["n"] // BLOCK_ROWS + 1
+    lengths = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.max(square).alias("square"))
+    size, n, most = lengths.orderBy(F.desc("n"), F.desc("size")).first() or (0, 0, 0.0)
+    longest, blocks = float(most) ** 0.5, n // BLOCK_ROWS + 1
     asked = valid(queries).where(F.size("vector") == size)
     index = stage(usable.where(F.size("vector") == size)
                   .groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))

@@ -312,6 +312,14 @@ def test_neighbours_match_brute_force(spark):
     assert [i for i, _ in got[100]] == list(range(101, 121))
 
 
+def test_one_overlong_vector_hides_no_others(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 6)] + [(9, [50.0] * 3)]
+    table = frame(spark, rows, "vec_id bigint, embedding array<float>")
+    got = nearest_neighbours(table, table, count=1).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(1, 5), (2, 5), (3, 5), (4, 5), (5, 4)}
+    assert nearest_neighbours(table.limit(0), table, count=1).count() == 0
+
+
 def test_contamination_matches_windows(spark, made_up):
     rng = random.Random(9)
     items = [(i, " ".join(words_of(text)[a: a + n])) for i, (text, a, n) in enumerate(
