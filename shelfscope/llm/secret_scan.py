@@ -28,14 +28,24 @@ _ASSIGN_HINT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
 WINDOW = 20
 ENTROPY = {"hex": 2.9, "alphanumeric": 3.6, "base64": 3.8}
 
-#: Strings that look random but are no secrets: UUIDs, dotted names and numbers, dates, paths of words.
+#: Strings that look random but are no secrets: UUIDs, numbers, dates.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9+/=_-]+",
     r"\d{4}-\d\d-\d\d[0-9T:_-]*",
-    r"([A-Za-z]+[/_=-]+)*[A-Za-z]+[0-9]{0,4}",
 )
 
+#: Letters, joined or not, with a short number at the end: words if most letter pairs are common ones.
+_LETTERS = re.compile(r"[A-Za-z+/=_-]+[0-9]{0,4}")
+_WORD_PAIRS = 0.75
+_COMMON = {a + b for a, following in {
+    "a": "bcdfgiklmnprstuvwy", "b": "abeiloruys", "c": "acehikloqrtu", "d": "adeiorsuy", "e": "abcdefgilmnoprstuvwxy",
+    "f": "aefilortu", "g": "aeghilnorsu", "h": "aeilnortuy", "i": "abcdefgklmnoprstvz", "j": "aeou", "k": "aeilnosy",
+    "l": "abdefiklmopstuvy", "m": "abeimopsuy", "n": "acdefgikmnostuvyz", "o": "abcdefgiklmnoprstuvwxy",
+    "p": "aefhiloprstuy", "q": "u", "r": "abcdefgiklmnoprstuvy", "s": "acehiklmnopqstuwy", "t": "aehilmorstuwyz",
+    "u": "abcdefgilmnprstxz", "v": "aeior", "w": "aehinors", "x": "aceiptu", "y": "acelmnoprst", "z": "aeilouz",
+}.items() for b in following}
+
 
 def _table(characters: str) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
@@ -46,7 +56,6 @@ def _table(characters: str) -> np.ndarray:
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _HEX, _CAPITAL = _table(_DIGITS + "abcdef"), _table(_DIGITS + _UPPER)
 _CANDIDATE = _table(_DIGITS + _UPPER + _LOWER + "+/=_-")
-_IS_DIGIT = _table(_DIGITS)
 
 
 def character_class(text: str) -> str:
@@ -55,6 +64,15 @@ def character_class(text: str) -> str:
     return "alphanumeric" if text.isalnum() else "base64"
 
 
+def reads_like_words(text: str) -> bool:
+    """Whether a string of letters has the letter pairs of words; a capital after a small letter makes none."""
+    if not _LETTERS.fullmatch(text):
+        return False
+    pairs = [a + b for a, b in zip(text, text[1:]) if a.isalpha() and b.isalpha()]
+    common = sum(x.lower() in _COMMON and not (x[0].islower() and x[1].isupper()) for x in pairs)
+    return common >= _WORD_PAIRS * len(pairs) > 0
+
+
 def highest_entropy(text: str, window: int = WINDOW) -> float:
     """The largest Shannon entropy, in bits per character, of any window of ``text``."""
     size = min(window, len(text))
@@ -93,12 +111,10 @@ def _scan(columns: list[str], at: int, allowed: re.Pattern, limits: dict[str, fl
                     begin = data[start:end].tobytes().find(b"AKIA")
                     if begin >= 0 and end - start - begin >= 20:
                         spans.append((start + begin, end, 1, "access"))
-                starts, ends = long_runs(data, offsets, _CANDIDATE, WINDOW)
-                digits = np.concatenate([[0], np.cumsum(_IS_DIGIT[data])])
-                mixed = digits[ends] > digits[starts]
-                for start, end in zip(starts[mixed], ends[mixed]):
+                for start, end in zip(*long_runs(data, offsets, _CANDIDATE, WINDOW)):
                     text = data[start:end].tobytes().decode()
-                    if not allowed.fullmatch(text) and highest_entropy(text) >= limits[character_class(text)]:
+                    if (not allowed.fullmatch(text) and highest_entropy(text) >= limits[character_class(text)]
+                            and not reads_like_words(text)):
                         spans.append((start, end, 3, "entropy"))
                 if spans:
                     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
@@ -134,7 +150,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text", allowed: tuple[str,
     Kinds are ``assign`` (a value given to a password, secret, token or key), ``access``
     (access key ids), ``hex`` (24 or more hexadecimal digits) and ``entropy``. ``allowed``
     holds patterns of whole strings that high entropy does not make suspicious; they never
-    suppress the first three kinds. A null or empty text has no secrets.
+    suppress the first three kinds, and neither do strings that read like words. A null or empty text has no secrets.
     """
     ship_package(docs.sparkSession)
     names = docs.columns

@@ -281,6 +281,16 @@ def test_secrets(spark):
     assert highest_entropy("ab" * 20) == pytest.approx(1) and highest_entropy("a" * 30 + "abcd", 4) == pytest.approx(2)
 
 
+def test_random_letters_are_secrets_and_words_are_not(spark):
+    # All keys below are made up.
+    keys = ["qRzXvTmPbKsLwYhNcJdG", "xkqjvbzmwrtgpfhdlcns", "GwPzKtQxVbNmRjHcLsDf2024"]
+    words = ["getCustomerNameByProduct", "home/projects/archive_of_drawings", "Donaudampfschifffahrtsgesellschaft12",
+             "--------------------", "understandably-quick-brown-foxes"]
+    found = find_secrets(frame(spark, list(enumerate(keys + words)))).collect()
+    assert {r.doc_id: [tuple(s) for s in r.secrets] for r in found} == {
+        i: [("entropy", 0, len(x))] if x in keys else [] for i, x in enumerate(keys + words)}
+
+
 def test_quality_holds_out(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
