@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .chat import format_conversations, read_conversations
+from .conversation_repair import repair_conversations
 from .decontamination import find_contamination
+from .language_model import score_texts
 from .line_dedup import drop_frequent_lines
 from .near_dedup import near_duplicates
 from .neighbours import nearest_neighbours
@@ -19,6 +21,7 @@ from .packing import pack_documents
 from .quality import score_quality
 from .secret_scan import find_secrets
 from .sharding import assign_shards
+from .source_audit import audit_sources
 from .substring_dedup import remove_repeats
 
 
@@ -110,3 +113,26 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     found = find_contamination(docs, _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def score_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model learned from nine tenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_texts(docs, learn=~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's words differ from those of its language and of every other source."""
+    return audit_sources(_table(spark, folder, "documents"))
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every id in ``conversations``; one without turns is empty and whole."""
+    repaired = repair_conversations(turns).withColumn("repaired_sha256", F.sha2(F.concat_ws(
+        "\n", F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))), 256)).drop("turns")
+    found = conversations.select("conv_id").distinct().join(repaired, "conv_id", "left")
+    counts = [c for c in repaired.columns if c not in ("conv_id", "audit", "repaired_sha256")]
+    return found.fillna(0, counts).fillna("", "audit").withColumn(
+        "repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
