@@ -9,8 +9,10 @@ piece by piece, and has a size that depends on the sequence length, not on the c
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,8 @@ from shelfscope.session import ship_package
 from .staging import stage
 from .texthash import blocks, prefix_sums, span_hashes, text_bytes
 
-#: Distinct text fragments whose tokens a worker remembers.
-REMEMBERED = 400_000
-_known: dict[str, dict[int, bytes]] = {}
+#: Distinct text fragments whose tokens a worker remembers, about 25 bytes each.
+REMEMBERED = 3_000_000
 
 _SOLID = np.zeros(256, dtype=bool)
 _SOLID[0x21:0x7F] = True
@@ -40,9 +41,14 @@ def _tokenizer(path: str):
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    found = Tokenizer.from_file(path)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(path)
+
+
+@cache
+def _special_strings(path: str) -> re.Pattern | None:
+    """Strings that the tokenizer turns into one special id wherever they stand."""
+    strings = [x.content.encode() for x in _tokenizer(path).get_added_tokens_decoder().values()]
+    return re.compile(b"|".join(map(re.escape, sorted(strings, key=len, reverse=True)))) if strings else None
 
 
 def _fragments(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -64,6 +70,77 @@ def _fragments(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut[:-1])
 
 
+def _set_apart(starts: np.ndarray, data: np.ndarray, offsets: np.ndarray, special: re.Pattern | None) -> np.ndarray:
+    """Make every special string that lies within one text a fragment of its own."""
+    found = special.search(data) if special else None
+    while found:
+        start, end = found.span()
+        inside = np.searchsorted(offsets, start, side="right") == np.searchsorted(offsets, end, side="left")
+        if inside:
+            starts = np.union1d(starts[(starts < start) | (starts >= end)], [start, end] if end < len(data) else [start])
+        found = special.search(data, end if inside else start + 1)
+    return starts
+
+
+class _Memory:
+    """Token ids of fragments seen before, by hash, in a few sorted tables.
+
+    New fragments form a table of their own. Once there are many, all are merged into one; if
+    that grows too large, the fragments not asked for since the last merge are left out.
+    """
+
+    def __init__(self):
+        self.tables = [(np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros(0, bool))]
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each fragment's ids within :meth:`ids`; the size is -1 for new ones."""
+        start, size, before = np.zeros(len(hashes), np.int64), np.full(len(hashes), -1), 0
+        for keys, bounds, ids, used in self.tables:
+            place = np.searchsorted(keys, hashes)
+            place[place == len(keys)] = 0
+            hit = np.flatnonzero(keys[place] == hashes) if len(keys) else place[:0]
+            place = place[hit]
+            used[place] = True
+            start[hit], size[hit] = bounds[place] + before, bounds[place + 1] - bounds[place]
+            before += len(ids)
+        return start, size
+
+    def ids(self) -> np.ndarray:
+        return np.concatenate([table[2] for table in self.tables])
+
+    def add(self, hashes: np.ndarray, found: list[list[int]]) -> None:
+        """Remember fragments, given in the order of their hashes."""
+        bounds = np.concatenate([[0], np.cumsum([len(x) for x in found])])
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, bounds[-1])
+        self.tables.append((hashes, bounds, ids, np.ones(len(hashes), bool)))
+
+    def tidy(self) -> None:
+        """Merge the tables once there are many; fragments found earlier may be gone afterwards."""
+        if len(self.tables) <= 12:
+            return
+        keys, used = (np.concatenate([table[k] for table in self.tables]) for k in (0, 3))
+        sizes = np.concatenate([np.diff(table[1]) for table in self.tables])
+        starts = np.cumsum(sizes) - sizes
+        order = np.argsort(keys)
+        if len(keys) > REMEMBERED:
+            order = order[used[order]]
+        if len(order) > REMEMBERED:
+            order = order[:0]
+        ids = _gather(self.ids(), starts[order], sizes[order])
+        self.tables = [(keys[order], np.concatenate([[0], np.cumsum(sizes[order])]), ids, np.zeros(len(order), bool))]
+
+
+@cache
+def _memory(path: str) -> _Memory:
+    return _Memory()
+
+
+def _gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ids of the given spans, one after the other."""
+    upto = np.cumsum(sizes)
+    return ids[np.arange(upto[-1] if len(upto) else 0) + np.repeat(starts - (upto - sizes), sizes)]
+
+
 def encode(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and each text's offsets in them.
 
@@ -73,28 +150,21 @@ def encode(texts: pa.Array, tokenizer_path: str) -> tuple[np.ndarray, np.ndarray
     data, offsets = text_bytes(texts)
     if not len(data):
         return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets), dtype=np.int64)
-    starts = _fragments(data, offsets)
+    starts = _set_apart(_fragments(data, offsets), data, offsets, _special_strings(tokenizer_path))
     ends = np.append(starts[1:], len(data))
     hashes, sample, which = np.unique(
         span_hashes(prefix_sums(_byte_values()[data]), starts, ends), return_index=True, return_inverse=True)
-    known = _known.setdefault(tokenizer_path, {})
-    if len(known) > REMEMBERED:
-        known.clear()
-    keys = hashes.tolist()
-    new = [i for i, key in enumerate(keys) if key not in known]
-    if new:
+    memory = _memory(tokenizer_path)
+    memory.tidy()
+    new = np.flatnonzero(memory.find(hashes)[1] < 0)
+    if len(new):
         raw = data.tobytes()
-        strings = [raw[starts[s]: ends[s]].decode("utf-8", "replace") for s in sample[new]]
-        for i, found in zip(new, _tokenizer(tokenizer_path).encode_batch_fast(strings, add_special_tokens=False)):
-            known[keys[i]] = np.array(found.ids, dtype=np.uint32).tobytes()
-    parts = [known[key] for key in keys]
-    sizes = np.array([len(x) // 4 for x in parts])
-    ids, at = np.frombuffer(b"".join(parts), dtype=np.uint32), np.concatenate([[0], np.cumsum(sizes)])[:-1]
-    each = sizes[which]
-    upto = np.cumsum(each)
-    index = np.arange(upto[-1]) + np.repeat(at[which] - (upto - each), each)
-    bounds = np.concatenate([[0], upto])[np.searchsorted(starts, offsets)]
-    return ids[index], bounds
+        strings = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())]
+        found = _tokenizer(tokenizer_path).encode_batch_fast(strings, add_special_tokens=False)
+        memory.add(hashes[new], [x.ids for x in found])
+    at, sizes = memory.find(hashes)
+    bounds = np.concatenate([[0], np.cumsum(sizes[which])])[np.searchsorted(starts, offsets)]
+    return _gather(memory.ids(), at[which], sizes[which]), bounds
 
 
 @cache

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from shelfscope.llm import queries
+from shelfscope.llm import packing, queries
 from shelfscope.llm.chat import format_conversations, read_conversations
 from shelfscope.llm.decontamination import find_contamination
 from shelfscope.llm.line_dedup import CuckooFilter, count_lines, drop_frequent_lines, update_counts
@@ -169,6 +169,20 @@ def test_best_fit_equals_piece_by_piece():
         assert sorted(100 - sum(s for _, s in x) for x in fill.values()) == plain_best_fit(sizes, 100)
 
 
+def test_tokens_match_the_plain_tokenizer(monkeypatch, made_up):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    path = queries.default_tokenizer()
+    plain = Tokenizer.from_file(path)
+    monkeypatch.setattr(packing, "REMEMBERED", 300)
+    texts = [t for _, t in made_up] + ["a<|endoftext|>b", "  <|endoftext|>  x", "<|endof", "text|>", "<|endoftext|><|endoftext|>"]
+    for at in range(0, len(texts), 7):
+        part = texts[at: at + 7]
+        ids, bounds = packing.encode(pa.array(part, pa.string()), path)
+        for i, text in enumerate(part):
+            assert ids[bounds[i]: bounds[i + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token(spark, made_up):
     from tokenizers import Tokenizer
     rows = [*made_up, (500, "it's  two   spaces,  no break\n\n new.\nLine 12,5 l'été à 5€ x\n"), (501, "word " * 300)]
@@ -319,7 +333,9 @@ def test_neighbours_match_brute_force(spark):
         found += len({i for i, _ in got[q]} & set(order))
         assert all(abs(s - exact[q, i]) < 1e-9 for i, s in got[q])
     assert set(got) == set(range(0, 3000, 20)) and found > 0.95 * 20 * len(got)
-    assert [i for i, _ in got[100]] == list(range(101, 121))
+    # Vector 100 has 39 copies and some larger neighbours; copies come in the order of their ids.
+    ranking = sorted((i for i in range(3000) if i != 100), key=lambda i: (-round(exact[100, i], 9), i))[:20]
+    assert [i for i, _ in got[100]] == ranking
 
 
 def test_one_overlong_vector_hides_no_others(spark):
