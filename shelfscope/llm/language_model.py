@@ -21,8 +21,8 @@ from .ngram_trie import BigramTrie
 from .staging import stage
 from .texthash import NOT_SPACE, blocks, mix, split_words
 
-BLOCK_BYTES = 12_000_000
-SHARD_BYTES = 24_000_000
+BLOCK_BYTES = 5_000_000
+SHARD_BYTES = 15_000_000
 #: Hashes keep 56 bits; these two stand for the end of a text and for what comes before its first word.
 _END, _BEGIN = np.uint64(1), np.uint64(2)
 _SHIFT = np.uint64(8)
