@@ -41,13 +41,14 @@ class _Tokens:
     """The tokens of a block: words and one end mark per text, and the pairs that they end."""
 
     def __init__(self, texts: pa.Array):
-        words = split_words(texts, NOT_SPACE, fold=True)
-        self.sizes = np.diff(words.rows) + 1
+        parts = [split_words(part.column(0), NOT_SPACE, fold=True)
+                 for part in blocks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 500_000)]
+        self.sizes = np.concatenate([np.diff(words.rows) for words in parts]) + 1
         self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
         self.hashes = np.empty(self.bounds[-1], dtype=np.uint64)
         last = np.zeros(len(self.hashes), dtype=bool)
         last[self.bounds[1:] - 1] = True
-        self.hashes[~last] = words.hashes >> _SHIFT
+        self.hashes[~last] = np.concatenate([words.hashes for words in parts]) >> _SHIFT
         self.hashes[last] = _END
         before = np.roll(self.hashes, 1)
         before[self.bounds[:-1]] = _BEGIN

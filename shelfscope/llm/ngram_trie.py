@@ -73,24 +73,26 @@ class RisingList:
         high = (_select(self.high, self._ones, places) - places).astype(np.uint64)
         return (high << np.uint64(self.low_bits)) | self._low(places)
 
-    def find(self, values: np.ndarray) -> np.ndarray:
-        """Place of the first number that is not below each value; the list's size if there is none.
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of the first number that is not below each value, and whether it equals the value.
 
         The unary part leads to the numbers that share the value's high bits; halving finds
-        the place among them.
+        the place among them by the low bits.
         """
         values = values.astype(np.uint64)
-        top = (values >> np.uint64(self.low_bits)).astype(np.int64)
+        top, low = (values >> np.uint64(self.low_bits)).astype(np.int64), values & np.uint64((1 << self.low_bits) - 1)
         buckets = int(self._zeros[-1]) + 64 - int(np.bitwise_count(self.high[-1]))
         first, end = self._bucket(top, buckets), self._bucket(top + 1, buckets)
-        searching = np.flatnonzero(first < end)
+        last, searching = end.copy(), np.flatnonzero(first < end)
         while len(searching):
             middle = (first[searching] + end[searching]) // 2
-            below = self.at(middle) < values[searching]
+            below = self._low(middle) < low[searching]
             first[searching[below]] = middle[below] + 1
             end[searching[~below]] = middle[~below]
             searching = searching[first[searching] < end[searching]]
-        return first
+        equal = first < last
+        equal[equal] = self._low(first[equal]) == low[equal]
+        return first, equal
 
     def _bucket(self, top: np.ndarray, buckets: int) -> np.ndarray:
         """Place of the first number whose high bits are ``top`` or more."""
@@ -151,10 +153,8 @@ class BigramTrie:
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Places of the words with these hashes; -1 for unknown ones."""
-        if not self.words.size:
-            return np.full(len(hashes), -1)
-        found = np.minimum(self.words.find(hashes), self.words.size - 1)
-        return np.where(self.words.at(found) == hashes, found, -1)
+        place, equal = self.words.find(hashes)
+        return np.where(equal, place, -1)
 
     def log10(self, contexts: np.ndarray, words: np.ndarray, unknown: float) -> np.ndarray:
         """Log10 probability of each word after its context, both given by their places.
@@ -177,9 +177,7 @@ class BigramTrie:
         number = number[contexts[both]]
         both, number = both[(end > first)[number]], number[(end > first)[number]]
         if len(both):
-            target = base[number] + words[both].astype(np.uint64)
-            place = self.followers.find(target)
-            inside = place < end[number]
-            hit = np.flatnonzero(inside)[self.followers.at(place[inside]) == target[inside]]
+            place, equal = self.followers.find(base[number] + words[both].astype(np.uint64))
+            hit = np.flatnonzero(equal & (place < end[number]))
             result[both[hit]] = self.after[place[hit]] * -STEP
         return result

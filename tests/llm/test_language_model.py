@@ -21,7 +21,8 @@ def test_rising_list(count, top):
     packed = RisingList.of(values)
     assert (packed.at(np.arange(len(values))) == values).all()
     asked = np.concatenate([values, values + np.uint64(1), rng.integers(0, 2 * top, 100, dtype=np.uint64)])
-    assert (packed.find(asked) == np.searchsorted(values, asked)).all()
+    place, equal = packed.find(asked)
+    assert (place == np.searchsorted(values, asked)).all() and (equal == np.isin(asked, values)).all()
 
 
 def test_trie_reads_back_from_a_mapped_file(scratch_dir):
