@@ -174,12 +174,11 @@ def _score(learned: int, vocabulary: int, context_weight: float):
              pa.array(np.add.reduceat(base[which], starts)), pa.array(np.add.reduceat(scores, starts))],
             names=["id", "n_tokens", "n_known", "base_score", "score"])
 
-    def work(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                answers = sorted(batch.column("answers")[row].as_py(), key=lambda x: x["shard"])
-                counts = [np.concatenate([_unpack(x[level]) for x in answers]).astype(np.int64) for level in ("words", "pairs")]
-                yield one(batch.column("id")[row].values, batch.column("text")[row].values, *counts)
+    def work(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("shard")
+        counts = [np.concatenate([_unpack(x.as_py()) for x in answers.column(level)]).astype(np.int64) for level in ("words", "pairs")]
+        docs = docs.combine_chunks()
+        return pa.Table.from_batches([one(*(docs.column(c).combine_chunks() for c in ("id", "text")), *counts)])
     return work
 
 
@@ -206,8 +205,8 @@ def score_texts(docs: DataFrame, learn: Column | None = None, id_column: str = "
     answers = stage(asked.groupBy("shard").applyInArrow(
         _answer, "block bigint, shard int, words binary, pairs binary, vocabulary bigint, learned bigint"), "ngram-counts")
     learned, vocabulary = answers.select(F.coalesce(F.sum("learned"), F.lit(0)), F.coalesce(F.sum("vocabulary"), F.lit(0))).first()
-    each = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "words", "pairs")).alias("answers"))
-    scored = table.select("block", "id", "text").join(each, "block").drop("block").mapInArrow(
+    texts = table.select("block", F.explode(F.arrays_zip("id", "text")).alias("doc")).select("block", "doc.*")
+    scored = texts.groupBy("block").cogroup(answers.select("block", "shard", "words", "pairs").groupBy("block")).applyInArrow(
         _score(learned, vocabulary, context_weight),
         f"id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.withColumnRenamed("id", id_column).withColumn("train_tokens", F.lit(learned).cast("bigint"))
