@@ -21,8 +21,6 @@ from .ngram_trie import BigramTrie
 from .staging import stage
 from .texthash import NOT_SPACE, blocks, mix, split_words
 
-BLOCK_BYTES = 5_000_000
-SHARD_BYTES = 15_000_000
 #: Hashes keep 56 bits; these two stand for the end of a text and for what comes before its first word.
 _END, _BEGIN = np.uint64(1), np.uint64(2)
 _SHIFT = np.uint64(8)
@@ -66,15 +64,17 @@ def _tally(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(both & np.uint64(1), first)
 
 
-def _gather(batches):
-    task, number = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        for part in blocks(batch, "text", BLOCK_BYTES):
-            one = [pa.array([0, part.num_rows], pa.int32())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([(task << 32) + number]), *(pa.ListArray.from_arrays(*one, part.column(c)) for c in ("id", "learn", "text"))],
-                names=["block", "id", "learn", "text"])
-            number += 1
+def _gather(block_bytes: int):
+    def work(batches):
+        task, number = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for part in blocks(batch, "text", block_bytes):
+                bounds = pa.array([0, part.num_rows], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([(task << 32) + number]), *(pa.ListArray.from_arrays(bounds, part.column(c)) for c in ("id", "learn", "text"))],
+                    names=["block", "id", "learn", "text"])
+                number += 1
+    return work
 
 
 def _ask(shards: int):
@@ -115,15 +115,17 @@ def _totals(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.n
 
 
 def _answer(rows: pa.Table) -> pa.Table:
-    values = {c: [_unpack(x) for x in rows.column(c).to_pylist()] for c in ("words", "word_counts", "pairs", "pair_counts")}
-    words, known = _totals(values["words"], values["word_counts"])
-    pairs, _ = _totals(values["pairs"], values["pair_counts"])
+    def level(name: str, count_name: str):
+        return [[_unpack(x.as_py()) for x in rows.column(c)] for c in (name, count_name)]
+
+    pairs = pa.array(map(_pack, _totals(*level("pairs", "pair_counts"))[0]), pa.binary())
+    keys, counts = level("words", "word_counts")
+    learned = [int(count[key != _BEGIN].sum()) for key, count in zip(keys, counts)]
+    words, known = _totals(keys, counts)
     vocabulary = np.zeros(rows.num_rows, dtype=np.int64)
     vocabulary[0] = np.count_nonzero(known != _BEGIN)
-    learned = [int(c[k != _BEGIN].sum()) for k, c in zip(values["words"], values["word_counts"])]
     return pa.table({"block": rows.column("block"), "shard": rows.column("shard"), "words": pa.array(map(_pack, words), pa.binary()),
-                     "pairs": pa.array(map(_pack, pairs), pa.binary()), "vocabulary": vocabulary,
-                     "learned": pa.array(learned, pa.int64())})
+                     "pairs": pairs, "vocabulary": vocabulary, "learned": pa.array(learned, pa.int64())})
 
 
 def model_slice(words: np.ndarray, word_counts: np.ndarray, contexts: np.ndarray, followers: np.ndarray,
@@ -183,7 +185,7 @@ def _score(learned: int, vocabulary: int, context_weight: float):
 
 
 def score_texts(docs: DataFrame, learn: Column | None = None, id_column: str = "doc_id", text_column: str = "text",
-                context_weight: float = 200.0) -> DataFrame:
+                context_weight: float = 200.0, block_bytes: int = 3_000_000, shard_bytes: int = 10_000_000) -> DataFrame:
     """Score every text with a bigram model learned from the texts where ``learn`` holds (default: all).
 
     Tokens are lower-cased words (A-Z only) and one end mark per text; a null or empty text is
@@ -191,16 +193,20 @@ def score_texts(docs: DataFrame, learn: Column | None = None, id_column: str = "
     seen in learned texts), ``base_score`` (log10 probability by single words), ``score`` (by the
     model) and ``train_tokens``, the tokens learned from. Repeated rows are learned and scored
     each; other columns are left out. A null ``learn`` counts as false. N-grams are told apart by 56-bit hashes.
+
+    A task holds one block or one shard at a time, with working memory of about 50 times ``block_bytes``
+    and 25 times ``shard_bytes`` of text. Each block sends one row to each shard, so larger corpora
+    travel better with larger blocks and shards, as far as the executors' memory allows.
     """
     ship_package(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"),
                        F.coalesce(F.lit(True) if learn is None else learn, F.lit(False)).alias("learn"),
                        F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    table = stage(rows.mapInArrow(_gather, f"block bigint, id array<{kind}>, learn array<boolean>, text array<string>"), "text-blocks")
+    table = stage(rows.mapInArrow(_gather(block_bytes), f"block bigint, id array<{kind}>, learn array<boolean>, text array<string>"), "text-blocks")
     size = table.select(F.sum(F.aggregate("text", F.lit(0).cast("bigint"), lambda n, t: n + F.octet_length(t)))).first()[0]
     asked = table.select("block", "learn", "text").mapInArrow(
-        _ask((size or 0) // SHARD_BYTES + 1),
+        _ask((size or 0) // shard_bytes + 1),
         "block bigint, shard int, words binary, word_counts binary, pairs binary, pair_counts binary")
     answers = stage(asked.groupBy("shard").applyInArrow(
         _answer, "block bigint, shard int, words binary, pairs binary, vocabulary bigint, learned bigint"), "ngram-counts")

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.llm import language_model
 from shelfscope.llm.language_model import score_texts
 from shelfscope.llm.ngram_trie import STEP, BigramTrie, RisingList
 
@@ -63,9 +62,8 @@ def brute_force(texts, learned, weight):
     return result
 
 
-@pytest.mark.parametrize("block", [300, 12_000_000])
-def test_scores_match_counting(spark, monkeypatch, block):
-    monkeypatch.setattr(language_model, "SHARD_BYTES", 5 * block)
+@pytest.mark.parametrize("block", [300, 3_000_000])
+def test_scores_match_counting(spark, block):
     rng = random.Random(4)
     vocabulary = [f"w{i}é" for i in range(60)] + ["The", "the", "</s>"]
     texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(40))) for _ in range(80)]
@@ -73,7 +71,7 @@ def test_scores_match_counting(spark, monkeypatch, block):
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, score string").repartition(3)
     learn = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
-    got = {r.doc_id: r for r in score_texts(docs, learn, context_weight=3.0).collect()}
+    got = {r.doc_id: r for r in score_texts(docs, learn, context_weight=3.0, block_bytes=block, shard_bytes=5 * block).collect()}
     want = brute_force(texts, [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 10], 3.0)
     assert len(got) == len(texts)
     for i, (n_tokens, n_known, base, score, total) in enumerate(want):
