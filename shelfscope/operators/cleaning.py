@@ -116,18 +116,28 @@ def typed_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
+def first_review_lines(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFrame:
+    """``row_order`` of the lines to keep: the first rated one of each (product id, cleaned text).
+
+    Texts are compared by a 16-byte digest, so only small rows of one size are grouped.
+    """
+    rated = raw.where(F.col("product_id").isNotNull() & to_number("rating").isNotNull())
+    keys = rated.select("row_order", "product_id", clean_text("review_text").alias("text")).select(
+        "row_order", "product_id", F.unhex(F.md5("text")).alias("digest"), F.length("text").alias("length"))
+    # The length is an aggregate, not a key: a filter on a key would move down and clean each text twice.
+    first = keys.groupBy("product_id", "digest").agg(F.min("row_order").alias("row_order"), F.min("length").alias("length"))
+    return first.where(F.col("length") >= min_length).select("row_order")
+
+
 def deduplicated_reviews(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFrame:
     """Typed reviews that pass every check, earliest row per (product id, cleaned text).
 
-    Only the rating check must run before deduplication (a row without a
-    rating must not win its key). The id, missing-text and length checks hold
-    or fail for a whole key at once (a missing text cleans to ''), so they run
-    after it, on the length carried through the aggregate; a filter there
-    cannot be pushed below the text cleaning and evaluate it twice.
+    The lines to keep are found first; only they are fetched and typed in full. No review
+    text is sorted or grouped. ``row_order`` must be unique over all exports.
     """
-    rated = typed_reviews(raw).where(F.col("rating").isNotNull()).drop("raw_text")
-    first = keep_first(rated, ["product_id", "review_text"])
-    return first.where(F.col("product_id").isNotNull() & (F.col("_text_length") >= min_length)).drop("_text_length")
+    # A hash join reads the texts as they come, where a merge join would sort them.
+    winners = first_review_lines(raw, min_length).hint("shuffle_hash")
+    return typed_reviews(raw.join(winners, "row_order")).drop("raw_text", "_text_length")
 
 
 def label_reviews(deduplicated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

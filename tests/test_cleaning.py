@@ -184,3 +184,9 @@ def test_rising_negative_change_point(spark):
     assert out["worse"]["rising"] and out["worse"]["change_month"] == datetime.date(2021, 1, 1)
     assert out["worse"]["earlier_rate"] == pytest.approx(0.1) and out["worse"]["later_rate"] == pytest.approx(0.5)
     assert not out["steady"]["rising"]
+
+
+def test_no_review_text_is_sorted(spark, tiny):
+    from shelfscope.plans import jobs
+    plan = jobs.clean_reviews(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and not any(node in plan for node in ("Sort ", "SortAggregate", "SortMergeJoin"))
