@@ -18,6 +18,7 @@ from ..session import checkpoint, new_output_dir
 from ..sources.exports import read_text_table, required_column_report
 from ..sources.sinks import (metrics_document, read_csv, read_report, write_csv, write_json_record,
                              write_parquet)
+from ..sources.versions import Run, VersionedTables
 from .delivery import Delivery
 
 
@@ -77,7 +78,7 @@ def review_rejections(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.review_rejections(Delivery(spark, folder).raw_reviews, materialize=checkpoint)
 
 
-def publish_prepared(d: Delivery, out: str) -> dict[str, str]:
+def publish_prepared(d: Delivery, out: str, materialize=checkpoint) -> dict[str, str]:
     """Write clean products (CSV), clean reviews and features (Parquet) under ``out``.
 
     Features are built from the clean reviews as written, so review cleaning
@@ -88,21 +89,34 @@ def publish_prepared(d: Delivery, out: str) -> dict[str, str]:
     write_csv(d.products, paths["products"])
     write_parquet(cleaning.clean_reviews(d.raw_reviews), paths["reviews"])
     written = d.spark.read.parquet(paths["reviews"])
-    write_parquet(feature_ops.product_features(d.products, written, materialize=checkpoint), paths["features"])
+    write_parquet(feature_ops.product_features(d.products, written, materialize=materialize), paths["features"])
     return paths
 
 
 def prepare_data(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load, clean and build features; publish the three prepared tables; return the features.
 
-    The returned rows are read back from the published Parquet, so callers
-    start from a short lineage.
+    The tables appear together, as the next version under ``out``; a run that stops before
+    leaves the last version in place. The returned rows are read from the new version.
     """
     d = Delivery(spark, folder, share=False)
     d.raw_products, d.raw_reviews  # validate both exports before anything is written
-    out = out or new_output_dir(spark, "prepare_data")
-    paths = publish_prepared(d, out)
-    return spark.read.parquet(paths["features"]).select(*FEATURE_COLUMNS)
+    tables = VersionedTables(spark, out or new_output_dir(spark, "prepare_data"))
+    tables.publish(lambda run: publish_prepared(d, run.folder, run.keep_for_now))
+    return tables.latest().read("product_features.parquet").select(*FEATURE_COLUMNS)
+
+
+def publish_report_tables(run: Run, d: Delivery) -> None:
+    """Write clean products, clean reviews, features and the model-free report as one version.
+
+    Each table is built from the ones before it as written, so reviews are cleaned once.
+    """
+    products = run.write("clean_products", d.products)
+    reviews = run.write("clean_reviews", cleaning.clean_reviews(d.raw_reviews))
+    features = run.write("product_features", feature_ops.product_features(products, reviews, materialize=run.keep_for_now))
+    topics = scoring.top_topic_per_product(scoring.topic_counts(scoring.first_word_topics(reviews)))
+    run.write("report", scoring.product_intelligence(scoring.standin_scored_products(features), topics,
+                                                     materialize=run.keep_for_now))
 
 
 def approx_median_rating(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
