@@ -54,13 +54,20 @@ def topic_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     return entries.select(F.explode(words(F.col("entry"), 2)).alias("word")).distinct()
 
 
+def delivery_stop_words(spark: SparkSession, folder: str) -> frozenset[str] | None:
+    """The delivery's stop words (a few hundred), or None if it brings no list."""
+    if not path_exists(spark, f"{folder}/stop_words.parquet"):
+        return None
+    return frozenset(r.word for r in topic_stop_words(spark, folder).collect())
+
+
 def topic_vocabulary(spark: SparkSession, folder: str, stop_words=None, min_df: int = 5,
                      max_terms: int = 10000) -> DataFrame:
     """Topic vocabulary over all negative reviews: single words minus stop words, with idf.
 
     Without ``stop_words``, the delivery's own list is used (a few hundred words).
     """
-    stop = stop_words if stop_words is not None else {r.word for r in topic_stop_words(spark, folder).collect()}
+    stop = stop_words if stop_words is not None else delivery_stop_words(spark, folder)
     docs = Delivery(spark, folder).reviews.where(F.col("negative") == 1).select(*REVIEW_KEY)
     return text.build_vocabulary(text.add_terms(docs, bigrams=False, stop_words=stop), "_terms", min_df, max_terms)
 
@@ -216,8 +223,10 @@ def train_topic_model(spark: SparkSession, folder: str, out: str | None = None,
     """Five complaint topics, each named by its four heaviest terms; the model is saved.
 
     ``cap`` bounds the training sample (None: all negative reviews); ``stop_words``
-    replaces the English list.
+    replaces the delivery's own list, and that one the English list of Spark.
     """
+    if stop_words is None:
+        stop_words = delivery_stop_words(spark, folder)
     model = fit_topics(Delivery(spark, folder).reviews, cap, stop_words)
     model.save(spark, f"{out or new_output_dir(spark, 'topic_model')}/model")
     return topics.topic_table(model, spark)
@@ -225,7 +234,7 @@ def train_topic_model(spark: SparkSession, folder: str, out: str | None = None,
 
 def topic_nmf_factorization(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted topic-term matrix in long form: (topic_id, term, weight) for non-zero weights."""
-    model = fit_topics(Delivery(spark, folder).reviews)
+    model = fit_topics(Delivery(spark, folder).reviews, stop_words=delivery_stop_words(spark, folder))
     rows = [(int(j), model.terms[t], float(model.components[j, t]))
             for j in range(model.components.shape[0]) for t in np.nonzero(model.components[j])[0]]
     return spark.createDataFrame(rows, "topic_id int, term string, weight double")
@@ -234,7 +243,7 @@ def topic_nmf_factorization(spark: SparkSession, folder: str) -> DataFrame:
 def topic_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Non-negative topic weights of every negative review with the fitted topics held fixed."""
     reviews = Delivery(spark, folder).reviews
-    model = fit_topics(reviews)
+    model = fit_topics(reviews, stop_words=delivery_stop_words(spark, folder))
     return topics.topic_weights(model, reviews.where(F.col("negative") == 1))
 
 
@@ -243,20 +252,20 @@ def assign_topics(spark: SparkSession, folder: str) -> DataFrame:
     reviews = Delivery(spark, folder).reviews
     model, _ = fit_sentiment(reviews)
     scored = sentiment.score_reviews(model, reviews).select(*SCORED_REVIEW_COLUMNS)
-    return topics.assign_topics(fit_topics(reviews), scored).select(*TOPIC_REVIEW_COLUMNS)
+    return topics.assign_topics(fit_topics(reviews, stop_words=delivery_stop_words(spark, folder)), scored).select(*TOPIC_REVIEW_COLUMNS)
 
 
 def top_complaint_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's most frequent learned complaint topic."""
     reviews = Delivery(spark, folder).reviews
-    labelled = topics.assign_topics(fit_topics(reviews), reviews)
+    labelled = topics.assign_topics(fit_topics(reviews, stop_words=delivery_stop_words(spark, folder)), reviews)
     return scoring.top_topic_per_product(scoring.topic_counts(labelled))
 
 
 def complaint_theme_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Negative reviews of each product category and month, counted by learned complaint topic."""
     d = Delivery(spark, folder)
-    model = fit_topics(d.reviews)
+    model = fit_topics(d.reviews, stop_words=delivery_stop_words(spark, folder))
     labelled = topics.assign_topics(model, d.reviews.where("negative = 1 AND submission_time IS NOT NULL"))
     return trends.complaint_theme_trends(labelled, d.products, model.names)
 
@@ -298,7 +307,7 @@ def product_intelligence(spark: SparkSession, folder: str) -> DataFrame:
     feats = _model_rate_features(d)
     r_model, _ = fit_and_evaluate_rating(feats, "gbt")
     scored_products = rating.predict_ratings(r_model, feats).select(*SCORED_PRODUCT_COLUMNS)
-    labelled = topics.assign_topics(fit_topics(d.reviews), d.reviews)
+    labelled = topics.assign_topics(fit_topics(d.reviews, stop_words=delivery_stop_words(spark, folder)), d.reviews)
     top = scoring.top_topic_per_product(scoring.topic_counts(labelled))
     return scoring.product_intelligence(scored_products, top)
 
@@ -353,7 +362,7 @@ def full_run(spark: SparkSession, folder: str, out: str | None = None, rating_ki
 
     t_path = f"{out}/models/topics"
     if not _done(spark, f"{t_path}/stop_words"):
-        fit_topics(reviews).save(spark, t_path)
+        fit_topics(reviews, stop_words=delivery_stop_words(spark, folder)).save(spark, t_path)
     t_model = topics.TopicModel.load(spark, t_path)
 
     top_path = f"{out}/top_topics.parquet"
