@@ -117,16 +117,26 @@ def typed_reviews(raw: DataFrame) -> DataFrame:
 
 
 def first_review_lines(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFrame:
-    """``row_order`` of the lines to keep: the first rated one of each (product id, cleaned text).
+    """The lines to keep: ``row_order`` of the first rated one of each ``product_id`` and cleaned text.
 
-    Texts are compared by a 16-byte digest, so only small rows of one size are grouped.
+    Texts are compared by ``digest``, which has 16 bytes, so only small rows of one size are grouped.
     """
     rated = raw.where(F.col("product_id").isNotNull() & to_number("rating").isNotNull())
     keys = rated.select("row_order", "product_id", clean_text("review_text").alias("text")).select(
         "row_order", "product_id", F.unhex(F.md5("text")).alias("digest"), F.length("text").alias("length"))
     # The length is an aggregate, not a key: a filter on a key would move down and clean each text twice.
     first = keys.groupBy("product_id", "digest").agg(F.min("row_order").alias("row_order"), F.min("length").alias("length"))
-    return first.where(F.col("length") >= min_length).select("row_order")
+    return first.where(F.col("length") >= min_length).drop("length")
+
+
+def fetch_reviews(raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """The raw lines whose ``row_order`` is in ``lines``, typed and with clean texts.
+
+    ``row_order`` must be unique in both. The other columns of ``lines`` are ignored.
+    """
+    # A hash join reads the texts as they come, where a merge join would sort them.
+    wanted = lines.select("row_order").hint("shuffle_hash")
+    return typed_reviews(raw.join(wanted, "row_order")).drop("raw_text", "_text_length")
 
 
 def deduplicated_reviews(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> DataFrame:
@@ -135,9 +145,7 @@ def deduplicated_reviews(raw: DataFrame, min_length: int = MIN_TEXT_LENGTH) -> D
     The lines to keep are found first; only they are fetched and typed in full. No review
     text is sorted or grouped. ``row_order`` must be unique over all exports.
     """
-    # A hash join reads the texts as they come, where a merge join would sort them.
-    winners = first_review_lines(raw, min_length).hint("shuffle_hash")
-    return typed_reviews(raw.join(winners, "row_order")).drop("raw_text", "_text_length")
+    return fetch_reviews(raw, first_review_lines(raw, min_length))
 
 
 def label_reviews(deduplicated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
