@@ -20,10 +20,13 @@ from ..sources.exports import ExportLayout, read_catalogue, read_review_shards,
 
 
 class Delivery:
-    """Lazily derived tables of one export folder (or an explicit layout)."""
+    """Lazily derived tables of one export folder (or an explicit layout).
+
+    ``reviews`` stands in for the clean reviews if a job has them already.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, layout: ExportLayout | None = None,
-                 share: bool = True):
+                 share: bool = True, reviews: DataFrame | None = None):
         if layout is None:
             if folder is None:
                 raise ValueError("give a folder or a layout")
@@ -32,6 +35,8 @@ class Delivery:
         self.spark = spark
         self.layout = layout
         self.share = share
+        if reviews is not None:
+            self.reviews = reviews
 
     def _materialize(self, df: DataFrame) -> DataFrame:
         return checkpoint(df) if self.share else df

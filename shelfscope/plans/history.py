@@ -8,18 +8,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schema import REVIEW_COLUMNS
-from ..session import new_output_dir
+from ..session import checkpoint, new_output_dir
 from ..sources.exports import ExportLayout, path_exists, read_catalogue, read_review_shards
 from ..sources.sinks import write_parquet
+from ..streaming.incremental import merge_review_batch, merged_reviews
 from .delivery import Delivery
 
 
 def record_risk_flags(spark: SparkSession, layout: ExportLayout, delivery: int, history: str) -> None:
-    """Add one delivery's risk flags to the stored history; a recorded delivery stays as it is."""
-    path = f"{history}/delivery={delivery}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        report = Delivery(spark, layout=layout).standin_report
-        write_parquet(report.select("product_id", "risk_flag", F.col("review_volume").cast("bigint"), "negative_rate"), path)
+    """Add one delivery's risk flags to the stored history; a recorded delivery stays as it is.
+
+    Beside the history lies the table of clean reviews. Each delivery merges only its last
+    shard into it, so every shard is cleaned once, however many deliveries follow.
+    """
+    path, table = f"{history}/delivery={delivery}", f"{history}_reviews"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    if not path_exists(spark, f"{table}/seq={delivery}/_SUCCESS"):
+        new = read_review_shards(spark, layout.review_shards).where(F.col("shard") == len(layout.review_shards))
+        merge_review_batch(spark, table, new, delivery)
+    reviews = merged_reviews(spark, table, upto=delivery)
+    report = Delivery(spark, layout=layout, reviews=checkpoint(reviews)).standin_report
+    write_parquet(report.select("product_id", "risk_flag", F.col("review_volume").cast("bigint"), "negative_rate"), path)
 
 
 def risk_flag_runs(flags: DataFrame) -> DataFrame:

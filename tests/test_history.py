@@ -46,6 +46,23 @@ def test_risk_flag_history_ends_with_the_report(spark, tiny, scratch_dir):
     assert sorted(map(tuple, history.risk_flag_history(spark, tiny, scratch_dir).collect())) == first
 
 
+def test_each_shard_is_cleaned_once(spark, tiny, scratch_dir, monkeypatch):
+    from dataclasses import replace
+    from shelfscope.plans.delivery import Delivery
+    merged = []
+    merge = history.merge_review_batch
+    monkeypatch.setattr(history, "merge_review_batch", lambda *a: (merged.append(a[3]), merge(*a))[1])
+    monkeypatch.setattr(history.Delivery, "raw_reviews", property(lambda self: 1 / 0))
+    flags = history.risk_flag_history(spark, tiny, f"{scratch_dir}/history").count()
+    assert flags and merged == [1, 2, 3, 4, 5]
+    monkeypatch.undo()
+    layout = Delivery(spark, tiny).layout
+    want = Delivery(spark, layout=replace(layout, review_shards=layout.review_shards[:3])).standin_report
+    got = spark.read.parquet(f"{scratch_dir}/history/delivery=3")
+    key = ["product_id", "risk_flag", "negative_rate"]
+    assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
+
+
 def test_csv_delivery_gives_the_same_clean_tables(spark, tiny, scratch_dir):
     for name in ("product_info", *(f"review_shard_{i}" for i in range(1, 6))):
         table = spark.read.parquet(f"{tiny}/{name}.parquet").repartition(1).sortWithinPartitions("row_order")
