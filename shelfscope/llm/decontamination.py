@@ -202,8 +202,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
     occurrence), ``items`` (ids of items with an occurring window, as sorted strings) and
     ``contaminated`` (hits make up ``min_share`` of the words or more). With ``scrub``, the
     hit words are cut out of contaminated texts. A null text has no words; items without
-    text or words match nothing, and items without an id are matched but not listed.
+    text or words match nothing, and items without an id are matched but not listed. Input
+    columns named like a result are replaced.
     """
+    docs = docs.drop("n_words", "n_hit", "items", "contaminated")
     spark = docs.sparkSession
     ship_package(spark)
     names = docs.columns

@@ -210,8 +210,10 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, text_column: str =
 
     With ``keep_first_by``, an id column, each frequent line stays in the document with the
     smallest id that holds it, so no line leaves the corpus, and of many equal documents
-    one keeps its text. Lines that only documents without an id hold stay everywhere.
+    one keeps its text. Lines that only documents without an id hold stay everywhere. Input
+    columns named like a result are replaced.
     """
+    docs = docs.drop("n_lines", "n_dropped")
     spark = docs.sparkSession
     ship_package(spark)
     if counts is None:

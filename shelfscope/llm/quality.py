@@ -175,8 +175,9 @@ def score_quality(docs: DataFrame, labels: DataFrame | None = None, id_column: s
     by id; contradicting judgements of one id count as none. The voters' reliability is
     estimated over all documents; the scorers are fitted on up to ``training_rows`` of them,
     chosen by a hash of the id. A null or empty text has no words and is judged by the
-    constant alone. Repeated rows are judged each.
+    constant alone. Repeated rows are judged each. Input columns named like a result are replaced.
     """
+    docs = docs.drop("junk", "toxic", "kept")
     spark = docs.sparkSession
     ship_package(spark)
     kind = docs.schema[id_column].dataType.simpleString()

@@ -151,7 +151,9 @@ def find_secrets(docs: DataFrame, text_column: str = "text", allowed: tuple[str,
     (access key ids), ``hex`` (24 or more hexadecimal digits) and ``entropy``. ``allowed``
     holds patterns of whole strings that high entropy does not make suspicious; they never
     suppress the first three kinds, and neither do strings that read like words. A null or empty text has no secrets.
+    An input column named like the result is replaced.
     """
+    docs = docs.drop("secrets")
     ship_package(docs.sparkSession)
     names = docs.columns
     columns = [f"c{i}" for i in range(len(names))]

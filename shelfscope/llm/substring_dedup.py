@@ -142,8 +142,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     input, so all copies of a passage go, within one document too. Returns the input
     columns, with the kept words joined by single spaces as the text, and ``n_words`` and
     ``n_removed``. A null text becomes empty; texts shorter than a window lose nothing.
-    Repeated rows count as further copies of their passages.
+    Repeated rows count as further copies of their passages. Input columns named like a result
+    are replaced.
     """
+    docs = docs.drop("n_words", "n_removed")
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.hash(text_column).alias("version"),
                         F.col(text_column).alias("text"))
