@@ -9,7 +9,7 @@ are scaled to unit Euclidean length.
 
 Vocabulary statistics need one aggregation: each document's term array is
 sorted, and a term counts towards document frequency only where it differs from
-its predecessor. Model-time TF-IDF is a Spark ML pipeline (tokenizer, n-grams,
+its predecessor. Large collections first rule out rare terms with a sketch. Model-time TF-IDF is a Spark ML pipeline (tokenizer, n-grams,
 a fixed-vocabulary count vectorizer, IDF scaling, L2 normaliser), so it runs in
 the JVM and saves and loads with the model.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import with_bigrams, words
+from ..session import checkpoint
 from .stopwords import ENGLISH_STOP_WORDS
 
 
@@ -42,12 +43,11 @@ def add_terms(df: DataFrame, text_col: str = "review_text", out: str = "_terms",
     return with_words.withColumn(out, terms).drop("_words")
 
 
-def term_statistics(docs: DataFrame, terms_col: str = "_terms") -> DataFrame:
-    """(term, document_frequency, total_count) over all documents.
+def _term_places(docs: DataFrame, terms_col: str) -> DataFrame:
+    """(term, first) for every term of every document; ``first`` is 1 once for each document and term.
 
     Each term array is sorted; an element starts a new distinct term when it
-    differs from its predecessor, which gives document frequency and total
-    count in one aggregation.
+    differs from its predecessor.
     """
     s = docs.select(F.array_sort(F.col(terms_col)).alias("_sorted"))
     prev = F.concat(F.array(F.lit(None).cast("string")),
@@ -55,24 +55,62 @@ def term_statistics(docs: DataFrame, terms_col: str = "_terms") -> DataFrame:
     s = s.withColumn("_prev", prev)
     firsts = F.zip_with("_sorted", "_prev", lambda cur, before: F.struct(
         cur.alias("term"), F.when(before.isNull() | (cur != before), 1).otherwise(0).alias("first")))
-    pairs = s.select(F.explode(firsts).alias("p"))
-    return pairs.groupBy(F.col("p.term").alias("term")).agg(
-        F.sum("p.first").cast("bigint").alias("document_frequency"),
-        F.count(F.lit(1)).alias("total_count"))
+    # An empty array has one element fewer than its predecessors, which gives a NULL term.
+    return s.select(F.explode(firsts).alias("p")).select("p.term", "p.first").where("term IS NOT NULL")
+
+
+def _counted(places: DataFrame, *keys: str) -> DataFrame:
+    return places.groupBy(*keys).agg(F.sum("first").cast("bigint").alias("document_frequency"),
+                                     F.count(F.lit(1)).alias("total_count"))
+
+
+def term_statistics(docs: DataFrame, terms_col: str = "_terms") -> DataFrame:
+    """(term, document_frequency, total_count) over all documents, in one aggregation."""
+    return _counted(_term_places(docs, terms_col), "term")
 
 
-def build_vocabulary(docs: DataFrame, terms_col: str = "_terms", min_df: int = 5, max_terms: int = 15000) -> DataFrame:
+def leading_term_statistics(docs: DataFrame, terms_col: str, min_df: int, max_terms: int, buckets: int = 1 << 20,
+                            part: int = 16) -> DataFrame:
+    """:func:`term_statistics` without most of the terms that can't be among the ``max_terms`` leading ones.
+
+    In large collections nearly all distinct terms are rare, and shuffling them costs most.
+    One pass counts likely leaders exactly (the leaders of every ``part``-th document) and
+    all other terms in a count-min sketch of one row: the terms of a bucket share its counts,
+    so no term is counted too low. A bucket below ``min_df``, or below the smallest count
+    that can still lead, holds no leading term. A second pass counts the terms of the other
+    buckets. Each task passes on at most ``buckets`` sums, and the result is exact.
+    """
+    some = docs.where(F.pmod(F.xxhash64(terms_col), F.lit(part)) == 0)
+    likely = (term_statistics(some, terms_col).orderBy(F.desc("total_count"), "term").limit(2 * max_terms)
+              .select(F.col("term").alias("likely")))
+    bucket = F.when(F.col("likely").isNull(), F.pmod(F.xxhash64("term"), F.lit(buckets)))
+    # At most 2 * max_terms likely terms and ``buckets`` numbers are broadcast, whatever the input.
+    places = (_term_places(docs, terms_col).join(F.broadcast(checkpoint(likely)), F.col("term") == F.col("likely"), "left")
+              .withColumn("bucket", bucket))
+    sketch = checkpoint(_counted(places, "likely", "bucket"))
+    known = sketch.where("likely IS NOT NULL AND document_frequency >= %d" % min_df)
+    lead = known.orderBy(F.desc("total_count")).limit(max_terms).agg(F.count("*").alias("n"), F.min("total_count").alias("low")).first()
+    least = lead.low if lead.n == max_terms else 0
+    open_buckets = sketch.where((F.col("document_frequency") >= min_df) & (F.col("total_count") >= least)).where("bucket IS NOT NULL")
+    others = _counted(places.join(F.broadcast(open_buckets.select("bucket")), "bucket", "left_semi"), "term")
+    return known.select(F.col("likely").alias("term"), "document_frequency", "total_count").unionByName(others)
+
+
+def build_vocabulary(docs: DataFrame, terms_col: str = "_terms", min_df: int = 5, max_terms: int = 15000,
+                     sketch_from: int = 5_000_000) -> DataFrame:
     """(term, document_frequency, total_count, idf) of the kept terms.
 
     The cut to ``max_terms`` is a top-k (partial per partition, then merged), and
-    the result is bounded by ``max_terms`` rows.
+    the result is bounded by ``max_terms`` rows. From ``sketch_from`` documents on, rare
+    terms are left out before the shuffle; the result is the same.
     """
-    n_docs = docs.agg(F.count(F.lit(1)).alias("_n"))
-    stats = term_statistics(docs, terms_col).where(F.col("document_frequency") >= min_df)
-    top = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(max_terms)
-    return top.crossJoin(F.broadcast(n_docs)).select(
-        "term", "document_frequency", "total_count",
-        (F.log((1 + F.col("_n")) / (1 + F.col("document_frequency"))) + 1).alias("idf"))
+    n_docs = docs.count()
+    stats = (leading_term_statistics(docs, terms_col, min_df, max_terms) if n_docs >= sketch_from
+             else term_statistics(docs, terms_col))
+    top = (stats.where(F.col("document_frequency") >= min_df)
+           .orderBy(F.desc("total_count"), F.asc("term")).limit(max_terms))
+    return top.select("term", "document_frequency", "total_count",
+                      (F.log((1 + F.lit(n_docs)) / (1 + F.col("document_frequency"))) + 1).alias("idf"))
 
 
 def add_tfidf(docs: DataFrame, terms: list[str], idf: list[float], bigrams: bool = True, stop_words=None) -> DataFrame:
@@ -138,4 +176,4 @@ def _empty_text_frame(input_col: str) -> DataFrame:
 
 
 __all__ = ["ENGLISH_STOP_WORDS", "add_terms", "add_tfidf", "build_vocabulary", "collect_vocabulary", "drop_token_columns",
-           "term_statistics", "tfidf_long", "tfidf_pipeline"]
+           "leading_term_statistics", "term_statistics", "tfidf_long", "tfidf_pipeline"]

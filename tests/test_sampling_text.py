@@ -106,3 +106,41 @@ def test_topic_sample_cap_binds(spark, tiny):
     small = models.topic_training_sample(spark, tiny, cap=7)
     assert small.count() == 7
     assert small.distinct().count() == 7
+
+
+def test_sketch_gives_the_same_vocabulary(spark):
+    import random
+    from shelfscope.operators.text import build_vocabulary
+    pick = random.Random(5)
+    docs = [([f"w{int(pick.paretovariate(0.6))}" for _ in range(pick.randrange(30))],) for _ in range(600)]
+    docs += [([],), (None,), (["w1"] * 50,)]
+    table = spark.createDataFrame(docs, "_terms array<string>")
+    for min_df, max_terms in [(5, 40), (2, 10000), (1, 7), (1000, 5)]:
+        plain = sorted(map(tuple, build_vocabulary(table, "_terms", min_df, max_terms).collect()))
+        sketched = build_vocabulary(table, "_terms", min_df, max_terms, sketch_from=0)
+        assert sorted(map(tuple, sketched.collect())) == plain
+
+
+def test_sketch_keeps_rare_terms_out_of_the_shuffle(spark):
+    from shelfscope.operators.text import leading_term_statistics, term_statistics
+    docs = spark.range(3000).selectExpr("array(concat('common', id % 20), concat('rare', id)) AS _terms")
+    assert term_statistics(docs).count() == 3020
+    assert leading_term_statistics(docs, "_terms", 5, 20).count() < 100
+
+
+def test_sums_over_tasks_take_several_rounds(spark):
+    import numpy as np
+    from shelfscope.operators.matrices import sum_over_tasks
+    from shelfscope.session import ship_package
+    ship_package(spark)
+
+    def work(batches):
+        total = np.zeros((2, 3))
+        for batch in batches:
+            total[1] += batch["id"].sum()
+        return total
+
+    rows = spark.range(0, 100, numPartitions=11)
+    for fan_in in (2, 3, 32):
+        assert sum_over_tasks(rows, work, (2, 3), 11, fan_in).tolist() == [[0] * 3, [4950] * 3]
+    assert sum_over_tasks(rows.where("id < 0"), work, (2, 3), 11).sum() == 0
