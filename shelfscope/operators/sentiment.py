@@ -33,6 +33,10 @@ def balanced_class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
         (F.col("_n") / (F.col("_k") * F.col("row_count"))).alias("weight"))
 
 
+class NoVocabularyError(ValueError):
+    """Raised when no term occurs in enough training reviews."""
+
+
 @dataclass
 class SentimentModel:
     """A fitted text classifier: TF-IDF stages and logistic regression in one pipeline."""
@@ -65,7 +69,7 @@ def fit_sentiment_model(train: DataFrame, min_df: int = 5, max_terms: int = 1500
     vocab = build_vocabulary(add_terms(docs, bigrams=True), "_terms", min_df, max_terms)
     terms, idf = collect_vocabulary(vocab)
     if not terms:
-        raise ValueError("the training reviews have no term in enough documents to build a vocabulary")
+        raise NoVocabularyError("the training reviews have no term in enough documents to build a vocabulary")
     tfidf = tfidf_pipeline(terms, idf, "review_text", "features", bigrams=True)
     weights = balanced_class_weights(docs, label)
     total_weight = weights.agg(F.sum(F.col("weight") * F.col("row_count"))).first()[0]

@@ -12,13 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation, rating, sampling, scoring, sentiment, text, topics, trends
+from ..operators import cleaning, evaluation, evidence, explanations, rating, sampling, scoring, sentiment, text, topics, trends
 from ..operators import features as feature_ops
 from ..functions.text import clean_text, words
 from ..schema import (FEATURE_COLUMNS, REPORT_COLUMNS, SCORED_PRODUCT_COLUMNS, SCORED_REVIEW_COLUMNS,
                       TOPIC_REVIEW_COLUMNS)
 from ..session import checkpoint, new_output_dir
-from ..sources.exports import path_exists
+from ..sources.exports import path_exists, read_review_shards
 from ..sources.sinks import metrics_document, write_json_record, write_parquet
 from .delivery import Delivery
 from .jobs import publish_prepared, publish_report, read_published_report, run_metrics_record
@@ -164,6 +164,37 @@ def model_negative_rate(spark: SparkSession, folder: str) -> DataFrame:
     return feature_ops.model_negative_rate(d.features, sentiment.score_reviews(model, d.reviews))
 
 
+def backtest_sentiment(reviews: DataFrame) -> DataFrame:
+    """Metrics of each year's reviews under a classifier fitted on all earlier ones.
+
+    Years whose earlier reviews lack one of the classes are left out. There is one fit per
+    calendar year. Where no term is frequent enough, only the intercept is fitted; the balanced
+    classes put it at a probability of one half, which flags every review.
+    """
+    dated = checkpoint(reviews.where("submission_time IS NOT NULL")
+                       .select(*REVIEW_KEY, "negative", F.year("submission_time").alias("year")))
+    years = sorted(dated.groupBy("year").agg(F.count("*").alias("n"), F.sum("negative").alias("bad")).collect())
+    spark, rows, n_train, bad = reviews.sparkSession, [], 0, 0
+    for year, n, bad_now in years:
+        if 0 < bad < n_train:
+            test = dated.where(F.col("year") == year)
+            try:
+                model = sentiment.fit_sentiment_model(dated.where(F.col("year") < year))
+                test = sentiment.score_reviews(model, test)
+            except sentiment.NoVocabularyError:
+                test = test.withColumn("pred_negative", F.lit(1))
+            m = evaluation.binary_metrics(test, "negative", "pred_negative").first()
+            rows.append((year, n_train, n, bad_now / n, m.precision_negative, m.recall_negative, m.f1_negative))
+        n_train, bad = n_train + n, bad + bad_now
+    return spark.createDataFrame(rows, "test_year int, n_train bigint, n_test bigint, negative_share double, "
+                                       "precision_negative double, recall_negative double, f1_negative double")
+
+
+def sentiment_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the classifier ages: trained on the past only, measured on each following year."""
+    return backtest_sentiment(Delivery(spark, folder, share=False).reviews)
+
+
 # -- rating model -------------------------------------------------------------
 
 def fit_and_evaluate_rating(features: DataFrame, kind: str = "gbt", trees: int | None = None,
@@ -207,6 +238,13 @@ def score_products(spark: SparkSession, folder: str) -> DataFrame:
     return rating.predict_ratings(model, feats).select(*SCORED_PRODUCT_COLUMNS)
 
 
+def rating_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature raises or lowers every product's expected rating."""
+    feats = _model_rate_features(Delivery(spark, folder))
+    model, _ = fit_and_evaluate_rating(feats, "gbt")
+    return explanations.explain_ratings(model, rating_split(feats).where(~F.col("in_holdout")), feats)
+
+
 # -- topic model --------------------------------------------------------------
 
 def fit_topics(reviews: DataFrame, cap: int | None = 50000, stop_words=None) -> topics.TopicModel:
@@ -262,6 +300,17 @@ def top_complaint_topics(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.top_topic_per_product(scoring.topic_counts(labelled))
 
 
+def complaint_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most helpful reviews on each product's top complaint, in the customers' own words."""
+    d = Delivery(spark, folder)
+    raw = read_review_shards(spark, d.layout.review_shards, extra=("total_pos_feedback_count",))
+    reviews = checkpoint(cleaning.label_reviews(cleaning.deduplicated_reviews(raw), keep=("row_order",)))
+    labelled = checkpoint(topics.assign_topics(fit_topics(reviews, stop_words=delivery_stop_words(spark, folder)), reviews)
+                          .select("product_id", "row_order", "negative", "complaint_topic_name"))
+    top = scoring.top_topic_per_product(scoring.topic_counts(labelled))
+    return evidence.complaint_evidence(labelled, top, d.products, raw)
+
+
 def complaint_theme_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Negative reviews of each product category and month, counted by learned complaint topic."""
     d = Delivery(spark, folder)

@@ -85,12 +85,12 @@ def read_catalogue(spark: SparkSession, path: str, tokens=NA_TOKENS) -> DataFram
     return df.select(F.col("row_order").cast("bigint").alias("row_order"), *_as_text(df, CATALOGUE_COLUMNS, tokens))
 
 
-def read_review_shards(spark: SparkSession, paths, tokens=NA_TOKENS) -> DataFrame:
+def read_review_shards(spark: SparkSession, paths, tokens=NA_TOKENS, extra: tuple[str, ...] = ()) -> DataFrame:
     """All review shards as one text table, matched by column name.
 
     Adds ``shard`` (1-based position in ``paths``). A required column absent from
     one shard is NULL for its rows. Fails naming every absent shard, and naming
-    every required column that no shard has.
+    every required column that no shard has. ``extra`` names optional columns to read too.
     """
     paths = list(paths)
     absent = [p for p in paths if not path_exists(spark, p)]
@@ -108,7 +108,7 @@ def read_review_shards(spark: SparkSession, paths, tokens=NA_TOKENS) -> DataFram
         part = frame.select(
             (F.col("row_order").cast("bigint") + before).alias("row_order"),
             F.lit(number).cast("int").alias("shard"),
-            *_as_text(frame, REVIEW_COLUMNS, tokens),
+            *_as_text(frame, [*REVIEW_COLUMNS, *extra], tokens),
         )
         combined = part if combined is None else combined.unionByName(part)
     return combined
