@@ -50,13 +50,11 @@ def _term_places(docs: DataFrame, terms_col: str) -> DataFrame:
     differs from its predecessor.
     """
     s = docs.select(F.array_sort(F.col(terms_col)).alias("_sorted"))
-    prev = F.concat(F.array(F.lit(None).cast("string")),
-                    F.slice("_sorted", 1, F.greatest(F.size("_sorted") - 1, F.lit(0))))
+    prev = F.slice(F.concat(F.array(F.lit(None).cast("string")), "_sorted"), 1, F.greatest(F.size("_sorted"), F.lit(0)))
     s = s.withColumn("_prev", prev)
     firsts = F.zip_with("_sorted", "_prev", lambda cur, before: F.struct(
         cur.alias("term"), F.when(before.isNull() | (cur != before), 1).otherwise(0).alias("first")))
-    # An empty array has one element fewer than its predecessors, which gives a NULL term.
-    return s.select(F.explode(firsts).alias("p")).select("p.term", "p.first").where("term IS NOT NULL")
+    return s.select(F.explode(firsts).alias("p")).select("p.term", "p.first")
 
 
 def _counted(places: DataFrame, *keys: str) -> DataFrame:
