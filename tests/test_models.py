@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.operators import rating, sentiment, text, topics
+from shelfscope.operators import logistic, rating, sentiment, text, topics
 from shelfscope.plans import jobs
 
 # Made-up review texts for the tests: five complaint themes and some praise.
@@ -159,3 +159,23 @@ def test_unseen_category_encodes_as_zeros(spark, tiny):
     row = model.transform(unseen).select(vector_to_array("features").alias("v")).first()["v"]
     n_brands = feats.select("brand_name").distinct().count()
     assert sum(row[10:10 + n_brands]) == 0 and sum(row[10:]) == 3
+
+
+def test_classifier_needs_few_passes(spark):
+    """Words that only occur together and a weak penalty: first-order steps take hundreds of passes here."""
+    rng = np.random.default_rng(5)
+    terms, rows = 60, []
+    for _ in range(3000):
+        phrase = int(rng.integers(0, 20)) * 3
+        idx = sorted({phrase, phrase + 1, *([phrase + 2] if rng.random() < 0.97 else []), int(rng.integers(0, terms))})
+        val = rng.random(len(idx)) * 0.01 + 0.5
+        rows.append((idx, val.tolist(), 40.0 if rng.random() < (phrase + 1) / 60 else -40.0))
+    df = spark.createDataFrame(rows, "idx array<int>, val array<double>, gain double")
+    b, passes = logistic.minimise(df, terms, penalty=0.01, tol=1e-10, sample_rows=600)
+    x, gain = np.zeros((len(rows), terms + 1)), np.array([r[2] for r in rows])
+    x[:, -1] = 1.0
+    for i, (idx, val, _) in enumerate(rows):
+        x[i, idx] = val
+    gradient = x.T @ (-gain / (1 + np.exp(np.sign(gain) * (x @ b)))) + 0.01 * np.append(b[:-1], 0.0)
+    assert passes <= 40
+    assert np.max(np.abs(gradient)) < 1e-5 * np.abs(gain).sum()
