@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         report = jobs.publish_report_csv(spark, args.input, out=args.output)
         print(f"report rows: {report.count()}; outputs in {args.output}")
     else:
-        state = incremental.run_review_stream(spark, args.input, args.output)
+        state = incremental.run_review_stream(spark, args.input, args.output, max_files=None)
         print(f"clean reviews: {state.clean_table().count()}; state in {args.output}")
 
 
