@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.operators import logistic, rating, sentiment, text, topics
-from shelfscope.plans import jobs
+from shelfscope.plans import jobs, models
 
 # Made-up review texts for the tests: five complaint themes and some praise.
 THEMES = [
@@ -179,3 +179,14 @@ def test_classifier_needs_few_passes(spark):
     gradient = x.T @ (-gain / (1 + np.exp(np.sign(gain) * (x @ b)))) + 0.01 * np.append(b[:-1], 0.0)
     assert passes <= 40
     assert np.max(np.abs(gradient)) < 1e-5 * np.abs(gain).sum()
+
+
+def test_two_classifiers_score_the_same_rows_without_a_shuffle(spark, tiny, scratch_dir):
+    from shelfscope.plans.delivery import Delivery
+    reviews = Delivery(spark, tiny).reviews
+    model, _ = models.fit_sentiment(reviews)
+    model.save(f"{scratch_dir}/model")
+    both = models.scored_by_both(model, sentiment.SentimentModel.load(f"{scratch_dir}/model"), reviews)
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert both.count() == both.where("a = b").count() == reviews.count() > 0
